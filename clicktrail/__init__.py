@@ -8,3 +8,12 @@ JSON lines.  Every job is a DataFrame plan; see README.md for the module map.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Executors need not have this package installed: functions that run in
+# Python workers (message decoding, stream state, event handlers) are
+# serialized with their code rather than by module reference.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -1,0 +1,21 @@
+"""Spreading Python-side work over the cluster.
+
+Python steps (Arrow batches in ``mapInArrow``) cost far more per row than
+JVM expressions.  A scan of one large unsplittable file yields one task, so
+before such a step a batch input with fewer partitions than the cluster's
+default parallelism is redistributed round-robin.  Inputs that already have
+enough partitions, and streams, are left as they are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
