@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ..operators.mapping import mapped_columns, reject_reason
 from ..operators.pages import classify_pages, load_page_rules
 from ..operators.quality import flag_hits
-from ..operators.user_agents import EVENT_FIELD_NAMES, enrich_user_agent
+from ..operators.rules import first_match_index
+from ..operators.user_agents import EVENT_FIELD_NAMES, load_ua_rules, user_agent_columns
 from ..schema import EVENT_COLUMNS, EVENT_FIELDS
 from ..sources.tables import read_table
 
@@ -49,9 +50,17 @@ def read_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest(hits: DataFrame, ua_rules: DataFrame, page_rules: DataFrame) -> DataFrame:
     """Every hit as a 28-field event plus ``hit_id`` and ``reject_reason``."""
-    flagged = flag_hits(hits)
-    enriched = enrich_user_agent(flagged, ua_rules, prefix="_ua_")
-    classified = classify_pages(enriched, load_page_rules(page_rules))
+    return map_flagged_hits(flag_hits(hits), load_ua_rules(ua_rules), load_page_rules(page_rules))
+
+
+def map_flagged_hits(flagged: DataFrame, ua_rules: list[dict], page_rules) -> DataFrame:
+    """Hits that already carry the three flags, as events with
+    ``hit_id`` and ``reject_reason`` (user agent and page added here)."""
+    index = first_match_index(F.col("user_agent"), [r["pattern"] for r in ua_rules])
+    staged = flagged.withColumn("_ua_rule", index)
+    ua_cols = user_agent_columns(F.col("user_agent"), F.col("_ua_rule"), ua_rules)
+    enriched = staged.select("*", *[c.alias("_ua_" + k) for k, c in ua_cols.items()])
+    classified = classify_pages(enriched, page_rules)
     cols = dict(mapped_columns())
     cols["detectedDuplicate"] = F.col("detected_duplicate")
     cols["detectedCorruption"] = F.col("detected_corruption")
