@@ -155,3 +155,15 @@ def top_pages(spark, folder):
 def scan_events(spark, folder):
     """The event log files read as the 28-field record."""
     return scan_event_files(spark, table_path(folder, "event_log"))
+
+
+def approx_daily_active_users(spark, folder):
+    """Estimated distinct visitors per day (HLL sketches)."""
+    from ..operators.approx import approx_daily_active_users as run
+    return run(_events(spark, folder))
+
+
+def approx_active_users(spark, folder):
+    """Estimated distinct visitors over 30 minutes every 5 seconds."""
+    from ..operators.approx import approx_active_users as run
+    return run(_events(spark, folder))
