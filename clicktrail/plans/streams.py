@@ -293,3 +293,24 @@ def foreach_event_handler(spark, folder):
     schema = T.StructType([T.StructField("msg_id", T.LongType()),
                            T.StructField("party_id", T.StringType())])
     return read_back(spark, out, schema, fmt="json")
+
+
+def consume_message_ids(spark: SparkSession, topic_folder: str, checkpoint: str, out: str,
+                        run: int, starting: str = "earliest", start_time=None) -> None:
+    """Read the topic from where ``checkpoint`` left off (or, for a new
+    checkpoint, from ``starting``) and record (run, msg_id) of every message
+    read, one folder per micro-batch."""
+    stream = read_topic(spark, path=topic_folder, starting=starting, start_time=start_time)
+    ids = stream.select(F.lit(run).cast("int").alias("run"), "msg_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/run={run}/batch_id={batch_id}")
+    start(ids.writeStream.foreachBatch(write), checkpoint)
+
+
+def message_ids_read(spark: SparkSession, out: str) -> DataFrame:
+    """(run, msg_id) recorded by :func:`consume_message_ids`."""
+    try:
+        return spark.read.parquet(out).select(F.col("run").cast("int"), "msg_id")
+    except AnalysisException:
+        return spark.createDataFrame([], "run int, msg_id bigint").select("run", "msg_id")
