@@ -1,10 +1,12 @@
-"""Spreading Python-side work over the cluster.
+"""Spreading CPU-heavy row work over the cluster.
 
-Python steps (Arrow batches in ``mapInArrow``) cost far more per row than
-JVM expressions.  A scan of one large unsplittable file yields one task, so
-before such a step a batch input with fewer partitions than the cluster's
-default parallelism is redistributed round-robin.  Inputs that already have
-enough partitions, and streams, are left as they are.
+Some steps cost far more per row than a scan: Python steps on Arrow batches
+(the datum codec) and long chains of regular expressions or JSON parsing.  A
+scan of one large unsplittable file yields a single task, so before such a
+step a batch input with fewer partitions than the cluster's default
+parallelism is redistributed round-robin.  Inputs that already have enough
+partitions, as large tables always do, and streams are left as they are, so
+at scale this adds no shuffle.
 """
 
 from __future__ import annotations
@@ -12,10 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
+def spread_thin_input(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+# The datum codec's name for the same guard.
+spread_for_python = spread_thin_input

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.mapping import mapped_columns, reject_reason
+from ..operators.parallel import spread_thin_input
 from ..operators.pages import classify_pages, load_page_rules
 from ..operators.quality import flag_hits
 from ..operators.rules import first_match_index
@@ -45,7 +46,8 @@ def conform_hits(df: DataFrame) -> DataFrame:
 
 def read_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Raw hits of a data folder, read with the declared hit schema."""
-    return spark.read.schema(HIT_SCHEMA).parquet(f"{folder.rstrip('/')}/hits.parquet")
+    return spread_thin_input(
+        spark.read.schema(HIT_SCHEMA).parquet(f"{folder.rstrip('/')}/hits.parquet"))
 
 
 def ingest(hits: DataFrame, ua_rules: DataFrame, page_rules: DataFrame) -> DataFrame:
