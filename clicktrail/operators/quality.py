@@ -1,7 +1,7 @@
 """Quality flags on raw hits: duplicates, corruption and session openers.
 
 The "first of a group" flags are computed without sorting any group in one
-task.  The first hit of each group is found with ``min(struct(time, id))``,
+task.  The first hit of each group is found with a minimum over (time, id),
 an aggregation that Spark combines map-side, so even a group holding a third
 of all hits shrinks to one row per input partition before the shuffle.  The
 winners' IDs are then joined back on the unique hit ID, which spreads evenly.
@@ -18,6 +18,23 @@ DUPLICATE_KEYS = ("party_id", "session_id", "page_view_id", "event_type")
 PIXEL_COLUMNS = ("viewport_w", "viewport_h", "screen_w", "screen_h")
 
 
+# (time, id) packed into one DECIMAL(38,0) that orders like the pair: the id,
+# shifted to be non-negative, takes the 20 low decimal digits.  Times must lie
+# within +-10**17 ms.  A decimal minimum keeps Spark on hash aggregation with
+# map-side combining; a minimum over a struct would force sort aggregation.
+_DEC = "decimal(38,0)"
+_ID_SPAN = "CAST(100000000000000000000 AS DECIMAL(38,0))"   # 10**20
+_ID_SHIFT = "CAST(9223372036854775808 AS DECIMAL(38,0))"    # 2**63
+
+
+def _pack(ts, hit_id):
+    return ts.cast(_DEC) * F.expr(_ID_SPAN) + (hit_id.cast(_DEC) + F.expr(_ID_SHIFT))
+
+
+def _unpack_id(packed):
+    return (packed % F.expr(_ID_SPAN) - F.expr(_ID_SHIFT)).cast("bigint")
+
+
 def first_hit_ids(hits: DataFrame, keys: list[str] | tuple[str, ...], id_col: str = "hit_id",
                   ts_col: str = "ts_ms", drop_null_keys: bool = False) -> DataFrame:
     """The ID of the earliest hit (by time, then ID) of every key group.
@@ -28,9 +45,21 @@ def first_hit_ids(hits: DataFrame, keys: list[str] | tuple[str, ...], id_col: st
     if drop_null_keys:
         for k in keys:
             rows = rows.where(F.col(k).isNotNull())
-    first = F.min(F.struct(F.col(ts_col), F.col(id_col)))
+    first = F.min(_pack(F.col(ts_col), F.col(id_col)))
     return rows.groupBy(*keys).agg(first.alias("_first")).select(
-        F.col(f"_first.{id_col}").alias(id_col))
+        _unpack_id(F.col("_first")).alias(id_col))
+
+
+def by_hit_id(df: DataFrame, id_col: str = "hit_id") -> DataFrame:
+    """Hash-partition on the unique hit ID with the configured partition count.
+
+    Joins on the hit ID then reuse this partitioning, and the per-hit work
+    after the join (rules, mapping) keeps every partition: the ID is unique,
+    so there is no skew to split, and an explicit count is not merged away
+    by adaptive coalescing.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, id_col)
 
 
 def _mark(hits: DataFrame, firsts: DataFrame, flag: str, id_col: str) -> DataFrame:
@@ -82,7 +111,7 @@ def flag_hits(hits: DataFrame, id_col: str = "hit_id", ts_col: str = "ts_ms") ->
         id_col, F.lit(False).alias("g"), F.lit(True).alias("s"))
     winners = group_first.unionByName(session_first).groupBy(id_col).agg(
         F.bool_or("g").alias("_group_first"), F.bool_or("s").alias("_session_first"))
-    joined = hits.join(winners, id_col, "left")
+    joined = by_hit_id(hits, id_col).join(by_hit_id(winners, id_col), id_col, "left")
     return (joined
             .withColumn("detected_duplicate", ~F.coalesce(F.col("_group_first"), F.lit(False)))
             .withColumn("first_in_session", F.coalesce(F.col("_session_first"), F.lit(False)))

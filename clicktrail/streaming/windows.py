@@ -100,9 +100,7 @@ class WindowStream:
             watermark = prev.max_event_ms - self.allowed_lateness_ms
             late = rows.where(F.col("ts_ms") < watermark)
             rows = rows.where(F.col("ts_ms") >= watermark)
-        else:
-            late = rows.limit(0)
-        late.write.mode("overwrite").parquet(self._path("late", batch_id))
+            late.write.mode("overwrite").parquet(self._path("late", batch_id))
         panes = self.panes(rows)
         panes.write.mode("overwrite").parquet(self._path("panes", batch_id))
         stats = (spark.read.parquet(self._path("panes", batch_id))
@@ -147,7 +145,11 @@ class WindowStream:
             return spark.createDataFrame([], schema)
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._path("late")).drop("batch_id")
+        """Rows set aside because they arrived behind the watermark."""
+        try:
+            return spark.read.parquet(self._path("late")).drop("batch_id")
+        except AnalysisException:
+            return spark.createDataFrame([], "ts_ms bigint")
 
 
 def _max(a, b):

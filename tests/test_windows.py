@@ -128,3 +128,23 @@ def test_stream_resumes_after_stop_without_repeats(spark, sf0001, scratch):
     batch = W.sliding_counts(spark.read.parquet(f"{sf0001}/event_log.parquet"))
     got = kind.results(spark, batch.schema).select(*batch.columns)
     assert _same(got, batch)
+
+
+def test_top_lines(spark):
+    rows = [(1, "/a", 5), (2, None, 3)]
+    df = spark.createDataFrame(rows, "rank int, location string, views bigint")
+    assert [r["line"] for r in W.format_top_lines(df).orderBy("rank").collect()] == [
+        "1. /a (5)", "2. N/A (3)"]
+
+
+def test_late_rows_are_set_aside(spark, scratch):
+    kind = SlidingCountStream(f"{scratch}/late", size_ms=10_000, slide_ms=5_000,
+                              allowed_lateness_ms=1_000)
+    first = spark.createDataFrame([(100_000, "/a")], "ts_ms bigint, value string")
+    kind.process_batch(first, 0)
+    second = spark.createDataFrame([(2_000, "/late"), (100_500, "/b")], "ts_ms bigint, value string")
+    kind.process_batch(second, 1)
+    kind.close_all(spark)
+    assert [r["ts_ms"] for r in kind.late_rows(spark).collect()] == [2_000]
+    got = {(r["location"], r["views"]) for r in kind.results(spark, None).collect()}
+    assert ("/late", 1) not in got and ("/a", 1) in got and ("/b", 1) in got
