@@ -119,11 +119,12 @@ def register_event_table(spark: SparkSession, table: str, location: str,
     """Register files in place as an external SQL table.
 
     Columns, names and types come from the record schema; the files stay
-    where they are and dropping the table leaves them.
+    where they are and dropping the table leaves them.  Files in nested
+    folders (such as one folder per landed batch) are included.
     """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({schema.ddl()}) USING {file_format(fmt)} "
-              f"LOCATION '{location}'")
+              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")
 
 
 def query_event_table(spark: SparkSession, table: str) -> DataFrame:
