@@ -167,3 +167,9 @@ def approx_active_users(spark, folder):
     """Estimated distinct visitors over 30 minutes every 5 seconds."""
     from ..operators.approx import approx_active_users as run
     return run(_events(spark, folder))
+
+
+def approx_trending_pages(spark, folder):
+    """Estimated top five URLs over 1, 5 and 15 minutes every 15 seconds."""
+    from ..operators.approx import approx_trending
+    return approx_trending(_events(spark, folder))

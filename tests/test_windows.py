@@ -148,3 +148,28 @@ def test_late_rows_are_set_aside(spark, scratch):
     assert [r["ts_ms"] for r in kind.late_rows(spark).collect()] == [2_000]
     got = {(r["location"], r["views"]) for r in kind.results(spark, None).collect()}
     assert ("/late", 1) not in got and ("/a", 1) in got and ("/b", 1) in got
+
+
+def test_approx_trending_meets_its_bounds(spark, odd):
+    from clicktrail.operators.approx import approx_trending
+    events = spark.read.parquet(f"{odd}/event_log.parquet")
+    sample = events.where(F.col("timestamp") < F.lit(1772440000000))
+    exact_counts = W.sliding_counts  # exact per-window counts, by size
+    approx = approx_trending(sample, per_pane=3).collect()
+    exact = {}
+    fifth = {}
+    for m in (1, 5, 15):
+        for r in exact_counts(sample, size_ms=m * W.MINUTE).collect():
+            exact[(m, r["window_end"], r["location"])] = r["views"]
+        for r in W.trending(sample, sizes_minutes=(m,)).where("rank = 5").collect():
+            fifth[(m, r["window_end"])] = r["views"]
+    listed = {}
+    for r in approx:
+        true = exact[(r["window_minutes"], r["window_end"], r["location"])]
+        assert abs(r["views"] - true) <= 0.05 * true
+        floor = fifth.get((r["window_minutes"], r["window_end"]), 0)
+        assert true >= 0.95 * floor
+        listed[(r["window_minutes"], r["window_end"])] = listed.get(
+            (r["window_minutes"], r["window_end"]), 0) + 1
+    for key in fifth:
+        assert listed.get(key) == 5
