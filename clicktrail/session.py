@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,16 +36,21 @@ def shared_work_root(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
     ``SparkContext.setCheckpointDir``).  Jobs that must cut lineage or keep
-    stream state write below it, never to a machine-local folder.
+    stream state write below it, never to a machine-local folder; only a
+    local-mode session without the setting gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example with SparkContext.setCheckpointDir)"
+            )
+        # A single-machine session: every task sees the local disk.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clicktrail-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
