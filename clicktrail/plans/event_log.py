@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import format_epoch_millis
-from ..operators import reports, sessions, windows
+from ..operators import approx, reports, sessions, windows
 from ..sources.event_files import scan_event_files
 from ..sources.tables import read_event_log, table_path
 
@@ -159,17 +159,14 @@ def scan_events(spark, folder):
 
 def approx_daily_active_users(spark, folder):
     """Estimated distinct visitors per day (HLL sketches)."""
-    from ..operators.approx import approx_daily_active_users as run
-    return run(_events(spark, folder))
+    return approx.approx_daily_active_users(_events(spark, folder))
 
 
 def approx_active_users(spark, folder):
     """Estimated distinct visitors over 30 minutes every 5 seconds."""
-    from ..operators.approx import approx_active_users as run
-    return run(_events(spark, folder))
+    return approx.approx_active_users(_events(spark, folder))
 
 
 def approx_trending_pages(spark, folder):
     """Estimated top five URLs over 1, 5 and 15 minutes every 15 seconds."""
-    from ..operators.approx import approx_trending
-    return approx_trending(_events(spark, folder))
+    return approx.approx_trending(_events(spark, folder))
