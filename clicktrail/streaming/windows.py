@@ -4,8 +4,10 @@ Streaming aggregation cannot rank, count distinct values exactly, or share
 one pane table between several window sizes, so the windows are maintained
 in ``foreachBatch`` with a small store of their own, below one folder:
 
-* ``panes/batch_id=N``: the pane aggregates of micro-batch ``N`` (counts per
-  pane and value, or distinct visitor-panes);
+* ``panes/hour=H/batch_id=N``: the pane aggregates of micro-batch ``N``
+  (counts per pane and value, or distinct visitor-panes), by hour of the
+  pane, so closing a window reads only the hours it covers, however long
+  the stream has run;
 * ``progress/batch_id=N``: one row: the largest event time seen, the first
   covered tick and the last tick emitted;
 * ``results/batch_id=N``: the windows closed by batch ``N``;
@@ -85,10 +87,23 @@ class WindowStream:
         (spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(self._path("progress", batch_id)))
 
+    @property
+    def panes_per_hour(self) -> int:
+        return max(1, 3_600_000 // self.slide_ms)
+
+    def _write_panes(self, panes: DataFrame, batch_id: int) -> None:
+        """Write a batch's panes into (hour, batch) partitions; a retried
+        batch replaces exactly its own partitions (dynamic overwrite)."""
+        (panes.withColumn("hour", F.floor(F.col("pane") / self.panes_per_hour).cast("bigint"))
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch_id").parquet(self._path("panes")))
+
     def _stored_panes(self, spark: SparkSession, upto_batch: int, lo: int, hi: int) -> DataFrame:
         panes = spark.read.parquet(self._path("panes"))
-        return panes.where((F.col("batch_id") <= upto_batch)
-                           & F.col("pane").between(lo, hi)).drop("batch_id")
+        hours = F.col("hour").between(lo // self.panes_per_hour, hi // self.panes_per_hour)
+        return panes.where(hours & (F.col("batch_id") <= upto_batch)
+                           & F.col("pane").between(lo, hi)).drop("batch_id", "hour")
 
     # -- one micro-batch
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,10 +117,13 @@ class WindowStream:
             rows = rows.where(F.col("ts_ms") >= watermark)
             late.write.mode("overwrite").parquet(self._path("late", batch_id))
         panes = self.panes(rows)
-        panes.write.mode("overwrite").parquet(self._path("panes", batch_id))
-        stats = (spark.read.parquet(self._path("panes", batch_id))
-                 .agg(F.min("pane").alias("lo"), F.max("pane").alias("hi"),
-                      F.max("max_ms").alias("max_ms")).collect()[0])
+        self._write_panes(panes, batch_id)
+        try:
+            stats = (spark.read.parquet(self._path("panes")).where(F.col("batch_id") == batch_id)
+                     .agg(F.min("pane").alias("lo"), F.max("pane").alias("hi"),
+                          F.max("max_ms").alias("max_ms")).collect()[0])
+        except AnalysisException:  # no batch has produced a pane yet
+            stats = {"lo": None, "hi": None, "max_ms": None}
         p = Progress(prev.max_event_ms, prev.first_tick, prev.last_tick, prev.emitted_through)
         if stats["hi"] is not None:
             p.max_event_ms = _max(p.max_event_ms, stats["max_ms"])

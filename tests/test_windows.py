@@ -173,3 +173,12 @@ def test_approx_trending_meets_its_bounds(spark, odd):
             (r["window_minutes"], r["window_end"]), 0) + 1
     for key in fifth:
         assert listed.get(key) == 5
+
+
+def test_empty_first_batch(spark, scratch):
+    kind = SlidingCountStream(f"{scratch}/empty", size_ms=10_000, slide_ms=5_000)
+    kind.process_batch(spark.createDataFrame([], "ts_ms bigint, value string"), 0)
+    kind.process_batch(spark.createDataFrame([(1_000, "/a")], "ts_ms bigint, value string"), 1)
+    kind.close_all(spark)
+    got = {(r["location"], r["views"]) for r in kind.results(spark, None).collect()}
+    assert got == {("/a", 1)}
