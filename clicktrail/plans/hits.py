@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from ..functions.urls import url_path
 from ..operators import mapping, pages, quality, user_agents

@@ -12,9 +12,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..schema import EVENT_COLUMNS, EVENT_FIELDS, conform_events, event_struct
+from ..schema import EVENT_COLUMNS, conform_events, event_struct
 from .record_schema import RecordSchema, avro_schema_json, parse_record_schema
-from .tables import collect_config, read_table
+from .tables import collect_config
 
 # Spark's built-in Avro file format.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -132,11 +132,3 @@ def query_event_table(spark: SparkSession, table: str) -> DataFrame:
     that files added since the last query are seen."""
     spark.catalog.refreshTable(table)
     return spark.table(table)
-
-
-def event_field_types() -> dict[str, str]:
-    return {name: kind for name, kind, _ in EVENT_FIELDS}
-
-
-def events_of(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_events(read_table(spark, folder, "event_log"))

@@ -102,7 +102,7 @@ def decode_messages(messages: DataFrame, schema: RecordSchema, value_col: str =
     narrow = spread_for_python(messages.select(*passthrough, value_col))
     out_schema = T.StructType(
         [narrow.schema[c] for c in passthrough]
-        + [T.StructField(f.name, T._parse_datatype_string(f.sql_type), True) for f in schema.fields]
+        + [T.StructField(f.name, f.data_type, True) for f in schema.fields]
         + [T.StructField("reject_reason", T.StringType(), True)])
     fn = partial(decode_batches, value_col=value_col, schema=schema, passthrough=passthrough)
     return narrow.mapInArrow(fn, out_schema)

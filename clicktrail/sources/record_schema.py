@@ -25,6 +25,17 @@ AVRO_TO_SQL = {
     "bytes": "binary",
 }
 
+# Spark SQL type name -> Spark data type.
+SQL_TYPES = {
+    "boolean": T.BooleanType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "float": T.FloatType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "binary": T.BinaryType(),
+}
+
 _NO_DEFAULT = object()
 
 
@@ -40,6 +51,10 @@ class RecordField:
     def sql_type(self) -> str:
         return AVRO_TO_SQL[self.avro_type]
 
+    @property
+    def data_type(self) -> T.DataType:
+        return SQL_TYPES[self.sql_type]
+
     @property
     def has_default(self) -> bool:
         return self.default is not _NO_DEFAULT
@@ -55,8 +70,7 @@ class RecordSchema:
         return [f.name for f in self.fields]
 
     def spark_struct(self) -> T.StructType:
-        return T.StructType([T.StructField(f.name, T._parse_datatype_string(f.sql_type), True)
-                             for f in self.fields])
+        return T.StructType([T.StructField(f.name, f.data_type, True) for f in self.fields])
 
     def ddl(self) -> str:
         """Column list for ``CREATE TABLE``, names quoted, in record order."""

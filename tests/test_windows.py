@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.operators import windows as W
@@ -150,12 +151,13 @@ def test_late_rows_are_set_aside(spark, scratch):
     assert ("/late", 1) not in got and ("/a", 1) in got and ("/b", 1) in got
 
 
-def test_approx_trending_meets_its_bounds(spark, odd):
+@pytest.mark.parametrize("per_pane", [1, 3])
+def test_approx_trending_meets_its_bounds(spark, odd, per_pane):
     from clicktrail.operators.approx import approx_trending
     events = spark.read.parquet(f"{odd}/event_log.parquet")
     sample = events.where(F.col("timestamp") < F.lit(1772440000000))
     exact_counts = W.sliding_counts  # exact per-window counts, by size
-    approx = approx_trending(sample, per_pane=3).collect()
+    approx = approx_trending(sample, per_pane=per_pane).collect()
     exact = {}
     fifth = {}
     for m in (1, 5, 15):
