@@ -26,7 +26,7 @@ input has been read to its end.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -58,6 +58,9 @@ class WindowStream:
         self.slide_ms = slide_ms
         self.span_panes = span_panes  # panes that can reach one window
         self.allowed_lateness_ms = allowed_lateness_ms
+        # Progress written by this object, by batch ID; after a restart the
+        # stored progress table is read instead.
+        self._written: dict[int, Progress] = {}
 
     # -- what a kind defines
     def panes(self, rows: DataFrame) -> DataFrame:
@@ -71,6 +74,9 @@ class WindowStream:
         return f"{self.root}/{part}" + ("" if batch_id is None else f"/batch_id={batch_id}")
 
     def _progress_before(self, spark: SparkSession, batch_id: int) -> Progress:
+        earlier = [b for b in self._written if b < batch_id]
+        if earlier:
+            return replace(self._written[max(earlier)])
         try:
             stored = spark.read.parquet(self._path("progress"))
         except AnalysisException:
@@ -86,6 +92,7 @@ class WindowStream:
         row = [(p.max_event_ms, p.first_tick, p.last_tick, p.emitted_through)]
         (spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(self._path("progress", batch_id)))
+        self._written[batch_id] = replace(p)
 
     @property
     def panes_per_hour(self) -> int:
@@ -145,10 +152,14 @@ class WindowStream:
 
     def close_all(self, spark: SparkSession) -> None:
         """Emit every window still open; call once a finite input is consumed."""
-        try:
-            done = spark.read.parquet(self._path("progress")).agg(F.max("batch_id")).collect()[0][0]
-        except AnalysisException:
-            return
+        if self._written:
+            done = max(self._written)
+        else:
+            try:
+                done = (spark.read.parquet(self._path("progress")).agg(F.max("batch_id"))
+                        .collect()[0][0])
+            except AnalysisException:
+                return
         if done is None:
             return
         p = self._progress_before(spark, done + 1)
