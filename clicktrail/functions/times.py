@@ -50,3 +50,20 @@ def millis_to_timestamp(ms: Column | str) -> Column:
 def timestamp_to_millis(ts: Column | str) -> Column:
     """A TIMESTAMP as epoch milliseconds, truncating sub-millisecond digits."""
     return F.unix_millis(_col(ts))
+
+
+# Report time formats: the default, and the long form with weekday and zone.
+REPORT_PATTERN = "yyyy-MM-dd HH:mm:ss"
+LONG_PATTERN = "EEE MMM dd HH:mm:ss 'UTC' yyyy"
+
+
+def utc_wall_clock(ms: Column | str) -> Column:
+    """Epoch milliseconds as a TIMESTAMP_NTZ holding the UTC wall-clock time
+    (milliseconds added to the epoch, with no time-zone conversion)."""
+    return F.timestamp_add("MILLISECOND", _col(ms), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def format_epoch_millis_as(ms: Column | str, pattern: str = LONG_PATTERN) -> Column:
+    """Render epoch milliseconds in UTC with a datetime pattern, whatever the
+    session time zone; ``LONG_PATTERN`` gives ``Sun Nov 02 11:13:33 UTC 2014``."""
+    return F.date_format(utc_wall_clock(ms), pattern)

@@ -55,3 +55,20 @@ def test_tie_goes_to_smallest_id(spark):
     rows = [("b", "/x", 1), ("b", "/x", 2), ("a", "/y", 3), ("a", "/y", 4)]
     top = sessions.busiest_session(spark.createDataFrame(rows, SCHEMA)).first()
     assert top["session_id"] == "a"
+
+
+def test_time_text_ignores_session_zone(spark):
+    from clicktrail.functions.times import (REPORT_PATTERN, format_epoch_millis,
+                                            format_epoch_millis_as)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1414926813382,), (-1,)], "ms bigint")
+        rows = df.select(format_epoch_millis("ms").alias("a"),
+                         format_epoch_millis_as("ms", REPORT_PATTERN).alias("b"),
+                         format_epoch_millis_as("ms").alias("c")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in rows] == [
+        ("2014-11-02 11:13:33", "2014-11-02 11:13:33", "Sun Nov 02 11:13:33 UTC 2014"),
+        ("1969-12-31 23:59:59", "1969-12-31 23:59:59", "Wed Dec 31 23:59:59 UTC 1969")]
