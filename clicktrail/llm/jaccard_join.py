@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .graph import connected_components, join_to_least
+from .graph import connected_components, join_to_least, stored
 from .text_hashing import mix64, shingle_sets
 
 _ENUMERABLE = 24
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 400_000
+_BROADCAST_ROWS = 500_000
 
 
 def _least_size(size: int, percent: int) -> int:
@@ -123,7 +124,7 @@ def _small_links(small: DataFrame, percent: int) -> DataFrame:
                                                      ["set_id", "key"])
 
     keys = small.select("set_id", "members").mapInArrow(enumerate_subsets, "set_id long, key long")
-    return join_to_least(keys, "key", "set_id").where("rows > 1").select(
+    return join_to_least(stored(keys), "key", "set_id").where("rows > 1").select(
         F.col("set_id").alias("a"), F.col("least").alias("b"))
 
 
@@ -138,7 +139,8 @@ def _candidates(large: DataFrame, percent: int) -> DataFrame:
     rare = (found.groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("by"))
             .where(F.size("by") >= spare)
             .select("set_id", F.explode(F.slice("by", F.lit(1), F.size("by") - spare + 1)).alias("one")))
-    met = join_to_least(rare.select("set_id", F.col("one.shingle").alias("shingle")), "shingle", "set_id")
+    rare = stored(rare.select("set_id", F.col("one.shingle").alias("shingle")))
+    met = join_to_least(rare, "shingle", "set_id")
     return met.where("rows > 1").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
 
 
@@ -169,11 +171,8 @@ def _overlaps(rows: np.ndarray, elements: np.ndarray, count: int) -> np.ndarray:
     return common
 
 
-def link_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _spread_links(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each linked set and the smallest id that it reaches in the block."""
-    sizes = np.array([len(s) for s in sets])
-    common = _overlaps(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), len(sets)).astype(np.int64)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     np.fill_diagonal(linked, True)
     reached = ids.copy()
     while True:
@@ -185,41 +184,100 @@ def link_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[n
     return ids[several], reached[several]
 
 
-def _large_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between the sets that ``pairs`` chain together, by exact comparison."""
-    chained = connected_components(pairs).withColumnRenamed("node", "set_id").join(
-        sets.select("set_id", "doc_id", "n"), "set_id").checkpoint()
-    # Chains that are too large for a task are cut into blocks, and all blocks of
-    # a chain meet each other; small chains share tasks.
-    chains = chained.groupBy("component").agg(
-        (1 + F.greatest(F.count("*") / _BLOCK_SETS, F.sum("n") / _BLOCK_SHINGLES).cast("long")).alias("blocks"))
-    tasks = 1 + chained.count() // _BLOCK_SETS
-    planned = chained.join(chains.checkpoint(), "component").select(
-        "doc_id", "set_id", "blocks",
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component"))
-        .alias("chain"), F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
-    texts = docs.join(planned, "doc_id").select("set_id", "chain", "block", "blocks", "text")
-    kept = ["set_id", "chain", "block", "blocks"]
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    return _overlaps(rows, np.concatenate(sets), len(sets)).astype(np.int64)
 
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = pa.array([_signed(s) for s in shingle_sets(batch.column(4), width)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], members], [*kept, "members"])
 
-    members = texts.mapInArrow(rebuild, "set_id long, chain long, block long, blocks long, members array<long>")
+def screen_block(ids: np.ndarray, sizes: np.ndarray, listed: list[np.ndarray], percent: int
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the sets that can be similar by their listed shingles.
+
+    Up to where the shorter of two lists ends, both are complete, so that what
+    they don't share there must not exceed all that similar sets may not share.
+    """
+    ends = np.array([s[-1] for s in listed])
+    known = np.array([np.searchsorted(s, ends, "right") for s in listed])
+    differing = known + known.T - 2 * _common(listed)
+    total = sizes[:, None] + sizes
+    allowed = total - 2 * -(-percent * total // (100 + percent))
+    close = 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
+    return _spread_links((differing <= allowed) & close, ids)
+
+
+def link_block(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Links between similar sets."""
+    common = _common(sets)
+    return _spread_links(100 * common >= percent * (sizes[:, None] + sizes - common), ids)
+
+
+def _plan_blocks(chained: DataFrame, percent: int) -> DataFrame:
+    """Add chain, blocks and block to sets (component, set_id, n): who meets whom.
+
+    Small chains share tasks.  The sets of a large chain are divided by size, as
+    a set can only be similar to those of its own and the next size class, and
+    further into blocks that all meet each other.
+    """
+    blocks = (1 + F.greatest(F.count("*") / _BLOCK_SETS, F.sum("n") / _BLOCK_SHINGLES).cast("long")).alias("blocks")
+    chained = chained.checkpoint()
+    large = chained.groupBy("component").agg(blocks).where("blocks > 1").select("component", F.lit(True).alias("large"))
+    size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
+    divided = chained.join(large.checkpoint(), "component", "left").withColumn("class", F.explode(
+        F.when(F.col("large"), F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(-1).cast("long")))))
+    pools = 1 + chained.count() // _BLOCK_SETS
+    divided = divided.withColumn("chain", F.when(F.col("large"), F.xxhash64("component", "class"))
+                                 .otherwise(F.pmod(F.xxhash64("component"), F.lit(pools)))).drop("large", "class")
+    counted = divided.checkpoint()
+    parts = counted.groupBy("chain").agg(blocks).checkpoint()
+    return counted.join(parts, "chain").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+
+
+def _compare_blocks(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Links (a, b) between planned sets (with shingles), each two blocks in a task."""
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    meeting = members.select("set_id", "chain", "blocks", "block", "members", other).select(
-        "set_id", "chain", "blocks", F.least("block", "other").alias("one"),
-        F.greatest("block", "other").alias("two"), "members")
+    meeting = rows.select("set_id", "n", "chain", "block", "shingles", other).select(
+        "set_id", "n", "chain", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+        "shingles")
 
     def compare(block: pa.Table) -> pa.Table:
-        ids = block["set_id"].to_numpy()
-        members = block["members"].combine_chunks()
-        at, flat = members.offsets.to_numpy(), members.values.to_numpy()
-        a, b = link_block(ids, [flat[i:j] for i, j in zip(at[:-1], at[1:], strict=True)], percent)
+        members = block["shingles"].combine_chunks()
+        at, flat = members.offsets.to_numpy(), members.values.to_numpy().view(np.uint64)
+        sets = [flat[i:j] for i, j in zip(at[:-1], at[1:], strict=True)]
+        a, b = (link_block if exact else screen_block)(block["set_id"].to_numpy(), block["n"].to_numpy(), sets, percent)
         return pa.table({"a": a, "b": b})
 
-    return meeting.groupBy("chain", "blocks", "one", "two").applyInArrow(compare, "a long, b long")
+    return meeting.groupBy("chain", "one", "two").applyInArrow(compare, "a long, b long").where("a != b")
+
+
+def _chains(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    found = connected_components(pairs).withColumnRenamed("node", "set_id").checkpoint()
+    return found.join(sets, "set_id")
+
+
+def _large_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the similar ones of the sets that ``pairs`` chain together.
+
+    A comparison of the listed shingles leaves few sets, for which the whole
+    texts are read again and compared exactly.
+    """
+    listed = _plan_blocks(_chains(pairs, sets.select("set_id", "doc_id", "n")), percent).join(
+        sets.select("set_id", F.col("listed").alias("shingles")), "set_id")
+    likely = _chains(_compare_blocks(listed, percent, exact=False), sets.select("set_id", "doc_id", "n"))
+    planned = _plan_blocks(likely, percent).select("doc_id", "set_id", "n", "chain", "block", "blocks").checkpoint()
+    if planned.count() <= _BROADCAST_ROWS:
+        planned = F.broadcast(planned)  # 48 bytes a row; beyond that, texts are shuffled
+    kept = ["set_id", "n", "chain", "block", "blocks"]
+    texts = docs.join(planned, "doc_id").select(*kept, "text")
+
+    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = pa.array([_signed(s) for s in shingle_sets(batch.column(5), width)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], members], [*kept, "shingles"])
+
+    members = texts.mapInArrow(
+        rebuild, "set_id long, n long, chain long, block long, blocks long, shingles array<long>")
+    return _compare_blocks(members, percent, exact=True)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
