@@ -37,13 +37,21 @@ def _parts(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
     yield np.unique(np.concatenate([at, ends]))
 
 
+def _separate(found: list[dict]) -> list[dict]:
+    """The likenesses in order, without those that overlap a better one."""
+    kept: list[dict] = []
+    for one in sorted(found, key=lambda x: (-x["dice"], x["end"] - x["start"])):
+        if all(one["end"] <= x["start"] or x["end"] <= one["start"] for x in kept):
+            kept.append(one)
+    return sorted(kept, key=lambda x: x["start"])
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                   least_dice: float = 0.85) -> DataFrame:
     """doc_id and licenses: the licence, dice, start and end of each likeness.
 
     ``docs`` has doc_id and text.  Of a passage that is like several templates
-    the best counts, the first of equals; one that matches as a text, paragraph
-    and line is listed once.  Offsets are in UTF-8 bytes, the end exclusive.  A
+    the best counts, the first of equals, and so it does of passages that overlap.  Offsets are in UTF-8 bytes, the end exclusive.  A
     null or empty text has no licences; every input row gives one row.
     """
     templates = license_templates() if templates is None else templates
@@ -85,7 +93,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                             out[row + text][start, b - a] = {
                                 "license": found[1], "dice": found[0], "start": start,
                                 "end": int(min(bounds[p + 1], at[text + 1]) - at[text])}
-            listed = pa.array([list(found.values()) for found in out], kind)
+            listed = pa.array([_separate(list(found.values())) for found in out], kind)
             yield pa.RecordBatch.from_arrays([batch.column(0), listed], ["doc_id", "licenses"])
 
     docs = docs.select("doc_id", F.col("text").cast("string"))

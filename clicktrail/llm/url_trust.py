@@ -73,13 +73,14 @@ def spread_rank(links: DataFrame, seeds: DataFrame, damping: float = 0.85, round
     return rank
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], most_distrust: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], most_distrust: float = 1.0,
+               least_distrust: float = 0.25) -> DataFrame:
     """Judge every page: page_id, host, path, rule, verdict, trust, distrust.
 
     ``pages`` has page_id, url and html; ``rules`` maps ``host/path`` to allow or
     block.  Without a fitting rule a page is blocked if its host's distrust
-    exceeds ``most_distrust`` times its trust and the average rank of a host, and
-    allowed otherwise.  A null URL or one without ``://`` has an empty host and
+    exceeds ``most_distrust`` times its trust and ``least_distrust`` times the average
+    rank of a host, and allowed otherwise.  A null URL or one without ``://`` has an empty host and
     path and is allowed; a null html has no links.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
@@ -107,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], most_distrust: float = 1
               .join(rank(backward, "block").withColumnRenamed("rank", "distrust"), "host", "left")
               .na.fill(0.0, ["trust", "distrust"])).checkpoint()
     average = 1.0 / max(1, sums["hosts"])
-    distrusted = ((F.col("distrust") > F.col("trust") * most_distrust) & (F.col("distrust") > average))
+    distrusted = ((F.col("distrust") > F.col("trust") * most_distrust) & (F.col("distrust") > least_distrust * average))
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce(F.col("found.verdict"), F.when(distrusted, "block").otherwise("allow")).alias("verdict"),
