@@ -32,7 +32,7 @@ def _pack(ts, hit_id):
 
 
 def _unpack_id(packed):
-    return (packed % F.expr(_ID_SPAN) - F.expr(_ID_SHIFT)).cast("bigint")
+    return (F.pmod(packed, F.expr(_ID_SPAN)) - F.expr(_ID_SHIFT)).cast("bigint")
 
 
 def first_hit_ids(hits: DataFrame, keys: list[str] | tuple[str, ...], id_col: str = "hit_id",

@@ -29,8 +29,9 @@ from ..streaming import flags as SF
 from ..streaming import messages as SM
 from ..streaming.windows import DistinctStream, SlidingCountStream, TrendingStream, run_window_stream
 
-# Allowed lateness of event-time windows.
-DEFAULT_LATENESS_MS = 10 * 60 * 1000
+# Events land up to two days late.  Windows stay open for three, so that they
+# count every event; a live display passes a shorter time.
+DEFAULT_LATENESS_MS = 3 * 24 * 60 * 60 * 1000
 
 
 def _topic(spark: SparkSession, folder: str, **kw) -> DataFrame:

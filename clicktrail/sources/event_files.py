@@ -120,8 +120,11 @@ def register_event_table(spark: SparkSession, table: str, location: str,
 
     Columns, names and types come from the record schema; the files stay
     where they are and dropping the table leaves them.  Files in nested
-    folders (such as one folder per landed batch) are included.
+    folders (such as one folder per landed batch) are included.  An external
+    table of that name is replaced; a managed one holds its data, so it is an error.
     """
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table; dropping it would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({schema.ddl()}) USING {file_format(fmt)} "
               f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.binary_records import decode_batches, encode_batches, field_plan
-from ..operators.parallel import spread_for_python
 from .record_schema import RecordSchema
 
 # Envelope of a stored message table (the file stand-in for a topic).
@@ -62,11 +62,9 @@ def read_topic(spark: SparkSession, topic: str = DEFAULT_TOPIC, transport: str =
     if not path:
         raise ValueError("the files transport needs the folder that stands in for the topic")
     reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = as_envelope(reader.parquet(path)).where(F.col("topic") == topic)
+    stream = as_envelope(reader.parquet(f"{path}/{file_glob}" if file_glob else path)).where(F.col("topic") == topic)
     if starting == "latest":
         if start_time is None:
             raise ValueError("starting=latest on the file stand-in needs start_time")
@@ -76,7 +74,7 @@ def read_topic(spark: SparkSession, topic: str = DEFAULT_TOPIC, transport: str =
 
 def kafka_source_options(topic: str, servers: str, starting: str = "earliest") -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting, "failOnDataLoss": "false"}
+            "startingOffsets": starting, "failOnDataLoss": "true"}
 
 
 def kafka_sink_options(topic: str, servers: str) -> dict[str, str]:
@@ -99,7 +97,7 @@ def decode_messages(messages: DataFrame, schema: RecordSchema, value_col: str =
     """
     passthrough = passthrough if passthrough is not None else [
         c for c in messages.columns if c != value_col]
-    narrow = spread_for_python(messages.select(*passthrough, value_col))
+    narrow = messages.select(*passthrough, value_col)
     out_schema = T.StructType(
         [narrow.schema[c] for c in passthrough]
         + [T.StructField(f.name, f.data_type, True) for f in schema.fields]
@@ -122,7 +120,7 @@ def encode_records(df: DataFrame, schema: RecordSchema, passthrough: list[str] |
     """Pass-through columns plus ``value_col``, each row's binary datum built
     from the same-named record columns."""
     passthrough = passthrough or []
-    narrow = spread_for_python(df.select(*passthrough, *[F.col(f"`{n}`") for n in schema.names]))
+    narrow = df.select(*passthrough, *[F.col(f"`{n}`") for n in schema.names])
     out_schema = T.StructType([narrow.schema[c] for c in passthrough]
                               + [T.StructField(value_col, T.BinaryType(), True)])
     fn = partial(encode_batches, plan=field_plan(schema), field_names=schema.names,
@@ -141,11 +139,24 @@ def encode_messages(events: DataFrame, schema: RecordSchema, key_col: str = "par
 
 def publish_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC, transport: str = "files",
                      servers: str | None = None, path: str | None = None) -> None:
-    """Write keyed messages to the topic (batch)."""
+    """Append keyed messages to the topic (batch).
+
+    The file stand-in gives each message the envelope that a broker would: an
+    ID and offset above all earlier ones, a partition by key, and the time.
+    """
     if transport == "kafka":
         (messages.select("key", "value").write.format("kafka")
          .options(**kafka_sink_options(topic, servers)).save())
     elif transport == "files":
-        messages.withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
+        spark = messages.sparkSession
+        try:
+            last = spark.read.schema(MESSAGE_TABLE_SCHEMA).parquet(path).agg(F.max("msg_id")).first()[0]
+        except AnalysisException:  # the first messages of the topic
+            last = None
+        number = F.monotonically_increasing_id() + (0 if last is None else last + 1)
+        envelope = messages.select("key", "value", number.alias("msg_id")).select(
+            "msg_id", F.lit(topic).alias("topic"), F.pmod(F.hash("key"), F.lit(6)).alias("kafka_partition"),
+            F.col("msg_id").alias("kafka_offset"), F.current_timestamp().alias("msg_ts"), "key", "value")
+        envelope.write.mode("append").parquet(path)
     else:
         raise ValueError(f"unknown transport {transport!r}")

@@ -14,12 +14,12 @@ CATCH_UP = {"availableNow": True}
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the file ``<folder>/<name>.parquet`` and any later files of that
-    name pattern in the folder (files are picked up once each)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the table ``<folder>/<name>.parquet``, a file or a folder of part
+    files, and later files of that name pattern (each is picked up once)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,

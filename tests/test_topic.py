@@ -25,6 +25,6 @@ def test_publish_to_file_topic_round_trips(spark, sf0001, scratch):
 def test_kafka_options():
     assert kafka_source_options("clickstream", "broker:9092", "latest") == {
         "kafka.bootstrap.servers": "broker:9092", "subscribe": "clickstream",
-        "startingOffsets": "latest", "failOnDataLoss": "false"}
+        "startingOffsets": "latest", "failOnDataLoss": "true"}
     assert kafka_sink_options("clickstream", "broker:9092") == {
         "kafka.bootstrap.servers": "broker:9092", "topic": "clickstream"}
