@@ -31,8 +31,8 @@ class _Letters:
     @classmethod
     def get(cls) -> np.ndarray:
         if cls.table is None:
-            cls.table = np.array([ord(c.lower()[0]) if (c := chr(x)).isalpha() else 0
-                                  for x in range(0x110000)], dtype=np.uint32)
+            cls.table = np.fromiter((ord(c.lower()[0]) if (c := chr(x)).isalpha() else 0
+                                     for x in range(0x110000)), dtype=np.uint32, count=0x110000)
         return cls.table
 
 
@@ -42,7 +42,7 @@ def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     What isn't a letter counts as a gap, case is ignored, and a text without
     letters has a row of zeros.
     """
-    for _, part in slices(texts, 2_000_000):
+    for _, part in slices(texts, 400_000):
         strings = [t or "" for t in part.to_pylist()]
         letters = _Letters.get()[np.frombuffer((" " + " ".join(strings) + " ").encode("utf-32-le", "surrogatepass"),
                                                dtype=np.uint32)].astype(np.uint64)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 5
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
