@@ -19,6 +19,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """``df``, stored, to be joined by broadcast if it has at most ``most_rows``.
+
+    For narrow tables of numbers, so that this bounds the bytes; larger ones are
+    joined by a shuffle.
+    """
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def join_to_least(pairs: DataFrame, key: str, value: str) -> DataFrame:
     """``pairs`` with least, the smallest ``value`` of the row's ``key``.
 

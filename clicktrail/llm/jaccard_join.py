@@ -22,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .graph import connected_components, join_to_least, stored
+from .graph import broadcast_if_small, connected_components, join_to_least, stored
 from .text_hashing import mix64, shingle_sets
 
 _ENUMERABLE = 24
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 400_000
-_BROADCAST_ROWS = 500_000
 
 
 def _least_size(size: int, percent: int) -> int:
@@ -264,11 +263,9 @@ def _large_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int,
     listed = _plan_blocks(_chains(pairs, sets.select("set_id", "doc_id", "n")), percent).join(
         sets.select("set_id", F.col("listed").alias("shingles")), "set_id")
     likely = _chains(_compare_blocks(listed, percent, exact=False), sets.select("set_id", "doc_id", "n"))
-    planned = _plan_blocks(likely, percent).select("doc_id", "set_id", "n", "chain", "block", "blocks").checkpoint()
-    if planned.count() <= _BROADCAST_ROWS:
-        planned = F.broadcast(planned)  # 48 bytes a row; beyond that, texts are shuffled
+    planned = _plan_blocks(likely, percent).select("doc_id", "set_id", "n", "chain", "block", "blocks")
     kept = ["set_id", "n", "chain", "block", "blocks"]
-    texts = docs.join(planned, "doc_id").select(*kept, "text")
+    texts = docs.join(broadcast_if_small(planned), "doc_id").select(*kept, "text")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

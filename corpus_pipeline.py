@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.llm.graph import broadcast_if_small
 from clicktrail.llm.jaccard_join import similar_documents
 from clicktrail.llm.language_id import UNDETERMINED, fit_languages, predict_language
 from clicktrail.llm.secret_scan import redact_secrets
@@ -32,8 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (5 words, 0.8)."""
     groups = similar_documents(docs, width=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = broadcast_if_small(groups.where("doc_id != component_id").select("doc_id").distinct())
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
