@@ -290,8 +290,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     Sets are told apart by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    every = _document_sets(docs, width, percent).checkpoint()
-    sets = every.where("n > 0").groupBy("set_id").agg(
+    # The lists are kept once, for each different set; hashing again costs less than
+    # the space that all documents' lists would take.
+    built = _document_sets(docs, width, percent)
+    every = built.select("doc_id", "n", "set_id").checkpoint()
+    sets = built.where("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("listed").alias("listed"),
         F.first("members").alias("members")).checkpoint()
 
