@@ -3,8 +3,10 @@
 Each function reads one of the folder's tables as a stream (the table file
 stands in for a topic or a landing folder), runs the streaming job with its
 own checkpoint below the shared work folder, closes what a finite input
-leaves open, and returns the job's output read back as a DataFrame.  The
-same building blocks run continuously with a processing-time trigger.
+leaves open, and returns the job's output read back as a DataFrame.  A job
+that is given the ``work`` folder of an earlier call resumes where that one
+stopped, and returns the output of both.  The same building blocks run
+continuously with a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -38,18 +40,18 @@ def _topic(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return read_topic(spark, path=folder, file_glob="event_messages*.parquet", **kw)
 
 
-def event_topic_source(spark, folder):
+def event_topic_source(spark, folder, work: str | None = None):
     """The message topic read as a stream to its end, envelope included."""
-    work = new_work_folder(spark, "topic-source")
+    work = work or new_work_folder(spark, "topic-source")
     stream = _topic(spark, folder).select("key", "value", "topic", "partition", "offset",
                                           "timestamp")
     start(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
-def decode_messages_stream(spark, folder):
+def decode_messages_stream(spark, folder, work: str | None = None):
     """Messages decoded as they arrive; rejects go to their own table."""
-    work = new_work_folder(spark, "decode-stream")
+    work = work or new_work_folder(spark, "decode-stream")
     decoded = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
     start(decoded.writeStream.foreachBatch(SM.write_decoded_batches(work)), f"{work}/checkpoint")
     out_schema = T.StructType([T.StructField("msg_id", T.LongType()),
@@ -59,9 +61,9 @@ def decode_messages_stream(spark, folder):
                                                                  *EVENT_COLUMNS)
 
 
-def live_locations_feed(spark, folder, trigger: dict | None = None):
+def live_locations_feed(spark, folder, work: str | None = None, trigger: dict | None = None):
     """The URL of every decodable event with one, appended as it arrives."""
-    work = new_work_folder(spark, "live-locations")
+    work = work or new_work_folder(spark, "live-locations")
     decoded = SM.decode_stream(_topic(spark, folder).withColumnRenamed("timestamp", "msg_ts"),
                                writer_schema(spark, folder), keep=("msg_id", "msg_ts"))
     feed = (decoded.where(F.col("reject_reason").isNull() & F.col("location").isNotNull())
@@ -71,25 +73,29 @@ def live_locations_feed(spark, folder, trigger: dict | None = None):
     return spark.read.parquet(f"{work}/out")
 
 
-def forward_json_lines(spark, folder):
+def forward_json_lines(spark, folder, work: str | None = None):
     """JSON lines of non-duplicate events, forwarded to an outbound sink (here
     the file stand-in) with the forwarder's own checkpointed position."""
-    work = new_work_folder(spark, "forward")
+    work = work or new_work_folder(spark, "forward")
     lines = SM.forwardable_lines(SM.decode_stream(_topic(spark, folder),
                                                   writer_schema(spark, folder)))
     start(lines.writeStream.foreachBatch(SM.forward_batches(files_out=f"{work}/out")),
           f"{work}/checkpoint")
     schema = T.StructType([T.StructField("msg_id", T.LongType()),
                            T.StructField("line", T.StringType())])
-    return read_back(spark, f"{work}/out", schema).select("msg_id", "line")
+    return read_back(spark, f"{work}/out/sent", schema).select("msg_id", "line")
 
 
-def land_event_files(spark, folder):
-    """Events landed as Avro files; the published folder read back."""
-    work = new_work_folder(spark, "land")
+def land_event_files(spark, folder, work: str | None = None, trigger: dict | None = None):
+    """Events landed as Avro files; the published folder read back.
+
+    A lasting job passes the trigger ``{"processingTime": "60 seconds"}``, so that
+    files roll every minute.
+    """
+    work = work or new_work_folder(spark, "land")
     decoded = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
-    start(decoded.writeStream.foreachBatch(SM.land_batches(f"{work}/published")),
-          f"{work}/checkpoint")
+    start(decoded.writeStream.foreachBatch(SM.land_batches(f"{work}/working", f"{work}/published")),
+          f"{work}/checkpoint", trigger)
     try:
         return conform_events(spark.read.format(AVRO_FORMAT).load(f"{work}/published"))
     except AnalysisException:
@@ -118,46 +124,51 @@ _TRENDING = T.StructType([T.StructField("window_minutes", T.IntegerType()),
                           T.StructField("views", T.LongType())])
 
 
-def sliding_counts_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS):
+def sliding_counts_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+                          work: str | None = None):
     """One-minute page-view counts every 15 s over the event log stream."""
-    kind = SlidingCountStream(new_work_folder(spark, "sliding"),
+    kind = SlidingCountStream(work or new_work_folder(spark, "sliding"),
                               allowed_lateness_ms=allowed_lateness_ms)
     return _run_windows(spark, _window_rows_from_log(spark, folder, "location", "value"), kind,
                         _SLIDING)
 
 
-def active_users_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS):
+def active_users_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+                        work: str | None = None):
     """Exact 30-minute distinct visitors every 5 s over the event log stream."""
-    kind = DistinctStream(new_work_folder(spark, "active"), allowed_lateness_ms=allowed_lateness_ms)
+    kind = DistinctStream(work or new_work_folder(spark, "active"), allowed_lateness_ms=allowed_lateness_ms)
     return _run_windows(spark, _window_rows_from_log(spark, folder, "partyId", "visitor"), kind,
                         _ACTIVE)
 
 
-def trending_pages_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS):
+def trending_pages_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+                          work: str | None = None):
     """Top five URLs over 1, 5 and 15 minutes every 15 s over the event log stream."""
-    kind = TrendingStream(new_work_folder(spark, "trending"), allowed_lateness_ms=allowed_lateness_ms)
+    kind = TrendingStream(work or new_work_folder(spark, "trending"), allowed_lateness_ms=allowed_lateness_ms)
     return _run_windows(spark, _window_rows_from_log(spark, folder, "location", "value"), kind,
                         _TRENDING)
 
 
-def active_users_dashboard(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS):
+def active_users_dashboard(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+                           work: str | None = None):
     """Distinct message keys over 30 minutes every 5 s, by broker time;
     payloads are not decoded."""
     rows = (_topic(spark, folder).where(F.col("key").isNotNull())
             .select(F.unix_millis("timestamp").alias("ts_ms"), key_text("key").alias("visitor")))
-    kind = DistinctStream(new_work_folder(spark, "active-dashboard"),
+    kind = DistinctStream(work or new_work_folder(spark, "active-dashboard"),
                           allowed_lateness_ms=allowed_lateness_ms)
     return _run_windows(spark, rows, kind, _ACTIVE)
 
 
-def trending_pages_dashboard(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS):
+def trending_pages_dashboard(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+                             work: str | None = None):
     """Top five URLs of decodable messages over 1, 5 and 15 minutes every
     15 s, by broker time."""
     decoded = SM.decode_stream(_topic(spark, folder).withColumnRenamed("timestamp", "msg_ts"),
                                writer_schema(spark, folder), keep=("msg_id", "msg_ts"))
     rows = (decoded.where(F.col("reject_reason").isNull())
             .select(F.unix_millis("msg_ts").alias("ts_ms"), F.col("location").alias("value")))
-    kind = TrendingStream(new_work_folder(spark, "trending-dashboard"),
+    kind = TrendingStream(work or new_work_folder(spark, "trending-dashboard"),
                           allowed_lateness_ms=allowed_lateness_ms)
     return _run_windows(spark, rows, kind, _TRENDING)
 
@@ -166,25 +177,26 @@ def _hits_stream(spark, folder) -> DataFrame:
     return read_table_stream(spark, folder, "hits", HIT_SCHEMA)
 
 
-def _flag_stream(spark, folder, build: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-    work = new_work_folder(spark, name)
+def _flag_stream(spark, folder, build: Callable[[DataFrame], DataFrame], name: str,
+                 work: str | None) -> DataFrame:
+    work = work or new_work_folder(spark, name)
     flagged = build(_hits_stream(spark, folder))
     start(flagged.writeStream.format("parquet").outputMode("append").option("path", f"{work}/out"),
           f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
-def flag_duplicates_stream(spark, folder, gap_ms: int = SF.DEFAULT_GAP_MS):
+def flag_duplicates_stream(spark, folder, gap_ms: int = SF.DEFAULT_GAP_MS, work: str | None = None):
     """Repeated hits marked as they arrive; group memory lapses after the gap."""
     return _flag_stream(spark, folder, lambda s: SF.flag_duplicates_stream(s, gap_ms=gap_ms),
-                        "duplicates-stream")
+                        "duplicates-stream", work)
 
 
-def flag_first_in_session_stream(spark, folder, gap_ms: int = SF.DEFAULT_GAP_MS):
+def flag_first_in_session_stream(spark, folder, gap_ms: int = SF.DEFAULT_GAP_MS, work: str | None = None):
     """Session openers marked as hits arrive; an idle session opens again."""
     return _flag_stream(spark, folder,
                         lambda s: SF.flag_first_in_session_stream(s, gap_ms=gap_ms),
-                        "sessions-stream")
+                        "sessions-stream", work)
 
 
 def ingest_batches(work: str, ua_rules: list, page_rules: list, schema):
@@ -246,9 +258,9 @@ def ingest_batches(work: str, ua_rules: list, page_rules: list, schema):
     return write
 
 
-def publish_ingested_hits(spark, folder):
+def publish_ingested_hits(spark, folder, work: str | None = None):
     """Raw hits read as a stream, ingested and published as keyed messages."""
-    work = new_work_folder(spark, "publish-hits")
+    work = work or new_work_folder(spark, "publish-hits")
     fn = ingest_batches(work, load_ua_rules(read_table(spark, folder, "ua_rules")),
                         load_page_rules(read_table(spark, folder, "page_rules")),
                         writer_schema(spark, folder))
@@ -284,11 +296,11 @@ class EventRecorder(SM.EventHandler):
             self.out.close()
 
 
-def foreach_event_handler(spark, folder):
+def foreach_event_handler(spark, folder, work: str | None = None):
     """Run a user handler (here :class:`EventRecorder`) on every decoded event."""
-    work = new_work_folder(spark, "handler")
+    work = work or new_work_folder(spark, "handler")
     decoded = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
-    events = decoded.where(F.col("reject_reason").isNull()).select("msg_id", "partyId")
+    events = decoded.where(F.col("reject_reason").isNull()).select("msg_id", *EVENT_COLUMNS)
     out = f"{work}/handled"
     start(SM.foreach_event(events, lambda: EventRecorder(out)), f"{work}/checkpoint")
     schema = T.StructType([T.StructField("msg_id", T.LongType()),

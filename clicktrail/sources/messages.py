@@ -40,6 +40,14 @@ def as_envelope(messages: DataFrame) -> DataFrame:
         F.col("msg_ts").alias("timestamp"))
 
 
+def number_messages(messages: DataFrame) -> DataFrame:
+    """Add msg_id, unique within a topic, to messages as Kafka delivers them.
+
+    The partition takes the bits above the offset's lowest 48.
+    """
+    return messages.withColumn("msg_id", F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset"))
+
+
 def read_topic(spark: SparkSession, topic: str = DEFAULT_TOPIC, transport: str = "files",
                servers: str | None = None, path: str | None = None,
                starting: str = "earliest", start_time=None, file_glob: str | None = None,
@@ -55,8 +63,8 @@ def read_topic(spark: SparkSession, topic: str = DEFAULT_TOPIC, transport: str =
     if transport == "kafka":
         if not servers:
             raise ValueError("the kafka transport needs bootstrap servers")
-        return (spark.readStream.format("kafka")
-                .options(**kafka_source_options(topic, servers, starting)).load())
+        return number_messages(spark.readStream.format("kafka")
+                               .options(**kafka_source_options(topic, servers, starting)).load())
     if transport != "files":
         raise ValueError(f"unknown transport {transport!r}")
     if not path:

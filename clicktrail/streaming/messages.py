@@ -42,20 +42,28 @@ def write_decoded_batches(out_root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def land_batches(published: str, max_records_per_file: int | None = None):
+def land_batches(working: str, published: str, max_records_per_file: int | None = None):
     """foreachBatch function: one folder of Avro event files per batch.
 
-    Spark's file commit protocol keeps task output in progress under a
-    ``_temporary`` folder (which readers skip) and moves it into place when
-    the batch commits, so readers of ``published`` only see complete files.
-    The trigger interval sets how often files roll.
+    Files are written below ``working`` and moved to ``published`` as a whole
+    folder once complete, so readers of ``published`` only see complete files.
+    A retried batch that was published before leaves it as it is.  The trigger
+    interval sets how often files roll.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        path = batch.sparkSession._jvm.org.apache.hadoop.fs.Path
+        done, target = path(f"{working}/batch_id={batch_id}"), path(f"{published}/batch_id={batch_id}")
+        files = target.getFileSystem(batch.sparkSession._jsparkSession.sessionState().newHadoopConf())
+        if files.exists(target):
+            return
         w = (batch.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
              .write.mode("overwrite").format(AVRO_FORMAT))
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", max_records_per_file)
-        w.save(f"{published}/batch_id={batch_id}")
+        w.save(done.toString())
+        files.mkdirs(target.getParent())
+        if not files.rename(done, target):
+            raise OSError(f"could not publish {done} as {target}")
     return write
 
 
@@ -82,16 +90,21 @@ def forward_batches(send_partition: Callable | None = None, files_out: str | Non
     """foreachBatch function forwarding each batch's lines.
 
     With ``send_partition`` (for example :class:`SocketLines`) every
-    partition opens one connection and writes its lines; with ``files_out``
-    the lines are written as text files under the batch ID, a stand-in for
-    the outbound endpoint.  Delivery is at least once: a retried batch sends
-    again.
+    partition opens one connection and writes its lines.  With ``files_out``
+    the lines are written as text files, a stand-in for the outbound endpoint,
+    to ``lines`` below it, and then msg_id and line of what was sent to ``sent``.
+    Delivery is at least once: a retried batch sends again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if send_partition is not None:
-            batch.foreachPartition(send_partition)
-        if files_out is not None:
-            batch.write.mode("overwrite").parquet(f"{files_out}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            if send_partition is not None:
+                batch.foreachPartition(send_partition)
+            if files_out is not None:
+                batch.select("line").write.mode("overwrite").text(f"{files_out}/lines/batch_id={batch_id}")
+                batch.write.mode("overwrite").parquet(f"{files_out}/sent/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 

@@ -11,6 +11,8 @@ in ``foreachBatch`` with a small store of their own, below one folder:
 * ``progress/batch_id=N``: one row: the largest event time seen, the first
   covered tick and the last tick emitted;
 * ``results/batch_id=N``: the windows closed by batch ``N``;
+* ``final/batch_id=N``: the windows still open after batch ``N``, if asked for;
+  they count only until a further batch arrives;
 * ``late/batch_id=N``: rows that arrived behind the watermark.
 
 The watermark is the largest event time seen minus the allowed lateness.
@@ -141,37 +143,46 @@ class WindowStream:
             self._emit_through(spark, batch_id, p, min(closed, p.last_tick))
         self._write_progress(spark, batch_id, p)
 
-    def _emit_through(self, spark: SparkSession, batch_id: int, p: Progress, through: int) -> None:
+    def _emit_through(self, spark: SparkSession, batch_id: int, p: Progress, through: int,
+                      part: str = "results") -> None:
         first = p.first_tick if p.emitted_through is None else p.emitted_through + 1
         if first is None or through < first:
             return
         panes = self._stored_panes(spark, batch_id, first - self.span_panes, through - 1)
         out = self.emit(panes, first, through, p)
-        out.write.mode("overwrite").parquet(self._path("results", batch_id))
+        out.write.mode("overwrite").parquet(self._path(part, batch_id))
         p.emitted_through = through
 
-    def close_all(self, spark: SparkSession) -> None:
-        """Emit every window still open; call once a finite input is consumed."""
+    def _last_batch(self, spark: SparkSession) -> int | None:
         if self._written:
-            done = max(self._written)
-        else:
-            try:
-                done = (spark.read.parquet(self._path("progress")).agg(F.max("batch_id"))
-                        .collect()[0][0])
-            except AnalysisException:
-                return
+            return max(self._written)
+        try:
+            return spark.read.parquet(self._path("progress")).agg(F.max("batch_id")).first()[0]
+        except AnalysisException:  # no batch yet
+            return None
+
+    def close_all(self, spark: SparkSession) -> None:
+        """Emit every window still open; call once a finite input is consumed.
+
+        The stream can go on later: its next batch takes these windows back and
+        emits them when they close.
+        """
+        done = self._last_batch(spark)
         if done is None:
             return
         p = self._progress_before(spark, done + 1)
         if p.last_tick is not None:
-            self._emit_through(spark, done + 1, p, p.last_tick)
-            self._write_progress(spark, done + 1, p)
+            self._emit_through(spark, done, p, p.last_tick, part="final")
 
     def results(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        try:
-            return spark.read.parquet(self._path("results")).drop("batch_id")
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
+        found = None
+        for path in (self._path("results"), self._path("final", self._last_batch(spark))):
+            try:
+                windows = spark.read.parquet(path).drop("batch_id")
+            except AnalysisException:  # no window closed there
+                continue
+            found = windows if found is None else found.unionByName(windows)
+        return spark.createDataFrame([], schema) if found is None else found
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         """Rows set aside because they arrived behind the watermark."""
