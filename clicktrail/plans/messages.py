@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators.json_lines import event_json
 from ..operators.lateness import late_rows
 from ..schema import EVENT_COLUMNS
+from ..session import new_work_folder
 from ..sources.event_files import load_record_schema
-from ..sources.messages import decode_messages, decoded, encode_messages, key_text, rejects
+from ..sources.messages import (
+    DEFAULT_TOPIC, decode_messages, decoded, encode_messages, key_text, publish_messages, rejects)
 from ..sources.tables import read_event_log, read_table
 
 WRITER_SCHEMA_ID = 2
@@ -37,9 +39,18 @@ def undecodable_messages(spark, folder):
     return rejects(rows)
 
 
-def publish_event_messages(spark, folder):
-    """The event log as keyed binary messages (key, value)."""
-    return encode_messages(read_event_log(spark, folder), writer_schema(spark, folder))
+def publish_event_messages(spark, folder, topic: str = DEFAULT_TOPIC, transport: str = "files",
+                           servers: str | None = None, path: str | None = None):
+    """Publish the event log as keyed binary messages, and return them (key, value).
+
+    With files as transport, the messages come from the topic's folder ``path``
+    (by default a new one), earlier ones included.
+    """
+    messages = encode_messages(read_event_log(spark, folder), writer_schema(spark, folder))
+    if transport == "files":
+        path = path or f"{new_work_folder(spark, 'topic')}/messages"
+    publish_messages(messages, topic, transport, servers, path)
+    return spark.read.parquet(path).select("key", "value") if transport == "files" else messages
 
 
 def party_ids(spark, folder):
