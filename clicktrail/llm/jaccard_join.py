@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .graph import broadcast_if_small, connected_components, join_to_least, stored
@@ -92,13 +92,13 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def _document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n, set_id (a hash of the set), listed shingles, and small sets' members."""
+    """doc_id, row_key, n, set_id (a hash of the set), listed shingles, and small sets' members."""
     lists = pa.list_(pa.int64())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids, listed, small = [], [], [], []
-            for shingles in shingle_sets(batch.column(1), width):
+            for shingles in shingle_sets(batch.column(2), width):
                 n = len(shingles)
                 sizes.append(n)
                 total = mix64(shingles.sum(dtype=np.uint64, keepdims=True) + np.uint64(n)) if n else None
@@ -106,10 +106,12 @@ def _document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 listed.append(_signed(shingles[:_listed(n, percent)]))
                 small.append(_signed(shingles) if n <= _ENUMERABLE else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(listed, lists), pa.array(small, lists)], ["doc_id", "n", "set_id", "listed", "members"])
+                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(listed, lists), pa.array(small, lists)],
+                ["doc_id", "row_key", "n", "set_id", "listed", "members"])
 
-    return docs.mapInArrow(build, "doc_id long, n long, set_id long, listed array<long>, members array<long>")
+    return docs.mapInArrow(
+        build, "doc_id long, row_key long, n long, set_id long, listed array<long>, members array<long>")
 
 
 def _small_links(small: DataFrame, percent: int) -> DataFrame:
@@ -260,12 +262,12 @@ def _large_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int,
     A comparison of the listed shingles leaves few sets, for which the whole
     texts are read again and compared exactly.
     """
-    listed = _plan_blocks(_chains(pairs, sets.select("set_id", "doc_id", "n")), percent).join(
+    listed = _plan_blocks(_chains(pairs, sets.select("set_id", "row_key", "n")), percent).join(
         sets.select("set_id", F.col("listed").alias("shingles")), "set_id")
-    likely = _chains(_compare_blocks(listed, percent, exact=False), sets.select("set_id", "doc_id", "n"))
-    planned = _plan_blocks(likely, percent).select("doc_id", "set_id", "n", "chain", "block", "blocks")
+    likely = _chains(_compare_blocks(listed, percent, exact=False), sets.select("set_id", "row_key", "n"))
+    planned = _plan_blocks(likely, percent).select("row_key", "set_id", "n", "chain", "block", "blocks")
     kept = ["set_id", "n", "chain", "block", "blocks"]
-    texts = docs.join(broadcast_if_small(planned), "doc_id").select(*kept, "text")
+    texts = docs.join(broadcast_if_small(planned), "row_key").select(*kept, "text")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -277,6 +279,11 @@ def _large_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int,
     return _compare_blocks(members, percent, exact=True)
 
 
+def row_key() -> Column:
+    """A hash of doc_id and text: a name for a row even where ids are null or repeated."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links between similar sets of word shingles.
 
@@ -284,18 +291,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     document's set holds its distinct shingles of ``width`` words, or all its
     words as one if there are fewer.  Two documents are linked if their sets'
     Jaccard similarity is at least ``percent`` per cent.  Returns for each row:
-    doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
-    A null text or one without words is linked with nothing.
+    doc_id, n_shingles, component_id, the smallest doc_id that links lead to, and
+    row_key, which tells apart rows of one doc_id (see ``row_key``).  A null text or
+    one without words is linked with nothing.  A row without a doc_id takes part;
+    its component_id is null if no row that it is linked with has one.
 
     Sets are told apart by 64-bit hashes.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"),
+                       F.col("text").cast("string").alias("text"))
     # The lists are kept once, for each different set; hashing again costs less than
     # the space that all documents' lists would take.
     built = _document_sets(docs, width, percent)
-    every = built.select("doc_id", "n", "set_id").checkpoint()
+    every = built.select("doc_id", "row_key", "n", "set_id").checkpoint()
     sets = built.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("listed").alias("listed"),
+        F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("listed").alias("listed"),
         F.first("members").alias("members")).checkpoint()
 
     small = sets.where(F.col("n") <= _ENUMERABLE)
@@ -310,10 +320,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         _small_links(small.where(F.col("n") <= boundary), percent))
     components = connected_components(links).checkpoint()
 
-    labelled = every.select("doc_id", "n", "set_id").join(
+    labelled = every.join(
         components, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "n", F.coalesce("component", "set_id").alias("component"))
+        "doc_id", "row_key", "n", F.coalesce("component", "set_id").alias("component"))
     joined = join_to_least(labelled.where("n > 0"), "component", "doc_id").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.col("least").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.col("least").alias("component_id"), "row_key")
     return joined.unionByName(labelled.where("n = 0").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))
+        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "row_key"))

@@ -113,13 +113,14 @@ def fit_languages(docs: DataFrame, per_language: int = 400, seed: int = 17) -> L
     """Learn from ``docs`` (doc_id, text, lang); rows without a lang or text are left out.
 
     The weights are fitted on about ``per_language`` texts of each language, and
-    document frequencies are counted over all rows.
+    document frequencies are counted over all rows.  Without labelled texts the
+    model knows no language.
     """
     docs = docs.where("lang is not null and text is not null").select(
         F.col("doc_id"), F.col("text").cast("string"), F.col("lang").cast("string"))
     totals = {r[0]: r[1] for r in docs.groupBy("lang").count().collect()}  # one row for each language
     if not totals:
-        raise ValueError("there are no labelled texts to learn from")
+        return LanguageModel([], *np.zeros((3, 0)), temperature=1.0)
     languages = sorted(totals)
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, per_language / totals[name]))])
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -175,9 +176,12 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with lang_pred and score, replacing columns of these names.
 
     Whole texts are read.  A text that is null or has no letter is ``und`` with
-    score 0; otherwise the score is the probability of the predicted language.
+    score 0, as is every text if the model knows no language; otherwise the score
+    is the probability of the predicted language.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    if not model.languages:
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     place = kept.index("text")
     docs = docs.select(*kept)
 

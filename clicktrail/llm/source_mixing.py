@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .graph import stored
+
 _BITS = 12
 _LEVELS = 5
 
@@ -82,6 +84,37 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
                         (F.col("cut") + (F.col("budget") * 2 > F.col("last")).cast("long")).alias("cut"))
 
 
+def _source_key(source: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("s"), source.cast("string")), F.lit("null"))
+
+
+def _document_hash(doc_id: Column, seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - _BITS * _LEVELS)
+
+
+def _copies(document_hash: Column) -> Column:
+    extra = (document_hash < F.col("cut")).cast("int")
+    return F.coalesce(F.col("rounds") + extra, F.lit(0)).cast("int")
+
+
+def _measure(docs: DataFrame, seed: int) -> DataFrame:
+    """doc_id, source_key, source, size and hash of each document."""
+    return docs.select(
+        "doc_id", _source_key(F.col("source")).alias("source_key"), F.col("source").cast("string").alias("source"),
+        word_count(F.col("text")).alias("size"), _document_hash(F.col("doc_id"), seed).alias("hash")).checkpoint()
+
+
+def _plan(rows: DataFrame, weights: tuple[float, ...], most_repeats: int) -> DataFrame:
+    """A row for each source: source_key, source_size, target, rounds and cut.
+
+    It is a stored table, so that Spark knows its size and broadcasts it if small.
+    """
+    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(totals, weights, most_repeats).withColumn(
+        "source_key", _source_key(F.col("source"))).drop("source").checkpoint()
+    return stored(targets.join(_thresholds(rows, targets), "source_key", "left"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3,
                 seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
@@ -92,16 +125,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     and repeated rows with one doc_id are taken alike.  A source without words
     has target 0.  The same rows and seed give the same copies in every run.
     """
-    key = F.coalesce(F.concat(F.lit("s"), "source"), F.lit("null"))
-    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - _BITS * _LEVELS)
-    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                       word_count(F.col("text")).alias("size"))
-    rows = rows.select("doc_id", key.alias("source_key"), "source", "size", hashed.alias("hash")).checkpoint()
-    totals = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals.select("source", "source_size"), weights, most_repeats)
-    targets = targets.withColumn("source_key", key).checkpoint()
-    plan = targets.drop("source").join(_thresholds(rows, targets), "source_key", "left").checkpoint()
-    extra = (F.col("hash") < F.col("cut")).cast("int")
-    return rows.join(plan, "source_key").select(
-        "doc_id", "size", "source_size", "target",
-        F.coalesce(F.col("rounds") + extra, F.lit(0)).cast("int").alias("copies"))
+    rows = _measure(docs, seed)
+    return rows.join(_plan(rows, weights, most_repeats), "source_key").select(
+        "doc_id", "size", "source_size", "target", _copies(F.col("hash")).alias("copies"))
+
+
+def take_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3,
+             seed: int = 17) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it, which can be never.
+
+    All columns are kept.  The choice is that of ``mix_sources``, made by a filter
+    on the document's hash.
+    """
+    plan = _plan(_measure(docs, seed), weights, most_repeats).select("source_key", "rounds", "cut")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), _source_key(F.col("source")).alias("source_key"),
+                        _document_hash(F.col("doc_id"), seed).alias("hash"))
+    taken = keyed.join(plan, "source_key").select(
+        "row", F.explode(F.array_repeat(F.lit(0), _copies(F.col("hash")))))
+    return taken.select("row.*")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.graph import broadcast_if_small
-from clicktrail.llm.jaccard_join import similar_documents
+from clicktrail.llm.jaccard_join import row_key, similar_documents
 from clicktrail.llm.language_id import UNDETERMINED, fit_languages, predict_language
 from clicktrail.llm.secret_scan import redact_secrets
 from clicktrail.llm.sequence_packing import pack_pieces, token_pieces
-from clicktrail.llm.source_mixing import mix_sources
+from clicktrail.llm.source_mixing import take_mix
 from clicktrail.session import new_work_folder
 from clicktrail.sources.tables import read_table
 
@@ -31,10 +31,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (5 words, 0.8)."""
+    """Keep the document with the smallest id of each group of near copies (5 words, 0.8).
+
+    Rows without an id go if they are copies of one with an id.  Rows that share an
+    id count as one document.
+    """
     groups = similar_documents(docs, width=5, percent=80)
-    copies = broadcast_if_small(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where("component_id is not null and not doc_id <=> component_id")
+    copies = broadcast_if_small(copies.select(F.col("row_key").alias("copied")).distinct())
+    return docs.join(copies, row_key() == copies["copied"], "left_anti")
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,9 +50,7 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights."""
-    copies = mix_sources(docs, weights=(5, 2, 1), most_repeats=3).select("doc_id", "copies").distinct()
-    taken = docs.join(copies.where("copies > 0"), "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return take_mix(docs, weights=(5, 2, 1), most_repeats=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clicktrail.llm.byte_automaton import compile_patterns, matching_stretches
 from clicktrail.llm.exact_search import highest_products
@@ -19,7 +21,7 @@ from clicktrail.llm.nearest_search import nearest_neighbours
 from clicktrail.llm.secret_scan import find_secrets, redact_secrets
 from clicktrail.llm.sequence_packing import pack_pieces, plan_sequences, token_pieces
 from clicktrail.llm.shard_shuffle import write_shuffled_shards
-from clicktrail.llm.source_mixing import mix_sources
+from clicktrail.llm.source_mixing import mix_sources, take_mix
 from clicktrail.llm.url_trust import judge_urls
 
 DOCS = "doc_id long, text string, source string, n_shingles int, lang string"
@@ -104,6 +106,26 @@ def test_mix_reaches_targets(spark):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
+def test_taken_rows_keep_all_columns(spark):
+    texts = [None, "", *[" ".join("w" * (n % 9 + 1)) for n in range(120)]]
+    docs = documents(spark, texts, {i: "ab"[i % 2] for i in range(100)}).selectExpr("*", "doc_id as copies", "'x' as cut")
+    docs = docs.unionByName(docs.limit(3).withColumn("doc_id", F.lit(None).cast("long")))
+    expected = Counter()
+    for r in mix_sources(docs).collect():
+        expected[r["doc_id"]] += r["copies"]
+    taken = take_mix(docs)
+    assert taken.columns == docs.columns
+    assert Counter(r["doc_id"] for r in taken.collect()) == +expected
+
+
+def test_similar_documents_without_or_with_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, text), (None, text + " x"), (7, "another text"), (9, "another text"), (None, "alone here"), (9, text)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == Counter(
+        [(7, 7), (None, 7), (7, 7), (9, 7), (None, None), (9, 7)])
+
+
 def test_packing_is_gapless_and_tight(spark, monkeypatch):
     texts = [None, "", "a b c", "word " * 5000, *["some more words " * n for n in range(60)]]
     pieces = token_pieces(documents(spark, texts), capacity=128)
@@ -183,6 +205,12 @@ def test_language_of_held_out_texts(spark):
     assert found[900] == found[901] == ("und", 0.0)
 
 
+def test_no_language_is_known_without_labels(spark):
+    docs = documents(spark, ["some text", None]).withColumn("lang", F.lit(None).cast("string"))
+    found = predict_language(docs, fit_languages(docs)).select("lang_pred", "score").collect()
+    assert list(map(tuple, found)) == [("und", 0.0)] * 2
+
+
 def test_urls_are_judged_by_rules_and_links(spark):
     link = '<a href="http://{}/">x</a>'.format
     pages = [(1, "http://Bad.net/x?y", ""), (2, "http://a.com/", link("bad.net") + link("b.com")),
