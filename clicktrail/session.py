@@ -14,7 +14,8 @@ def build_session(app_name: str = "clicktrail", master: str | None = None,
 
     Adaptive execution stays on (runtime coalescing and skew-join splitting);
     the session time zone is UTC so that any timestamp rendering matches the
-    UTC conventions of the event record.  The web UI is off.
+    UTC conventions of the event record.  JSON objects may repeat a key, whose last
+    value counts.  The web UI is off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +23,7 @@ def build_session(app_name: str = "clicktrail", master: str | None = None,
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -102,3 +102,9 @@ def test_late_messages_match_running_maximum(spark, request, folder_fixture):
     got = {r["msg_id"]: r["lateness_ms"] for r in late_rows(ordered).collect()}
     assert got == expected
     assert {r["msg_id"] for r in messages.late_events_dropped(spark, folder).collect()} == set(expected)
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    line = '{"partyId": "a", "timestamp": 5, "partyId": "b"}'
+    found = index_documents(spark.createDataFrame([(1, line)], "line_id long, line string")).collect()
+    assert [(r["partyId"], r["timestamp"]) for r in found] == [("b", 5)]
