@@ -55,7 +55,8 @@ def test_similar_documents_equal_brute_force(spark, width, percent):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((component[a], component[b]))
             component = [low if c == high else c for c in component]
-    found = similar_documents(documents(spark, texts), width, percent).collect()
+    found = similar_documents(documents(spark, texts), width, percent).select(
+        "doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), component[i]) for i in range(len(texts))]
 
 
