@@ -25,7 +25,8 @@ class SecretRule:
     """Matches of ``pattern`` whose ``group`` has at least ``least`` characters.
 
     ``scan`` is an expression that matches within every such match; the
-    automaton looks for it.  Short ones keep the automaton small.
+    automaton looks for it.  Short ones keep the automaton small.  ``rest`` is
+    what follows ``pattern`` in the secret, over any number of lines.
     """
 
     kind: str
@@ -34,6 +35,7 @@ class SecretRule:
     group: int = 0
     least: int = 1
     ignore_case: bool = False
+    rest: str = ""
 
 
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -43,9 +45,15 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{16}", least=20),
     SecretRule("hex", r"[0-9a-f]+", r"[0-9a-f]{24}", least=24),
 )
+# A key goes on to its END line.  Where that is missing, it goes on over header
+# fields, long runs of base64 and lines of nothing else; line ends can be escaped.
+_BREAK = r"(?:[ \t]*(?:\r?\n|\\r|\\n))+[ \t]*"
+_KEY_REST = (r"(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+             rf"|(?:{_BREAK}[A-Z][A-Za-z-]+: [^\r\n\\]*+)*+"
+             rf"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/]{{40,}}+=*+|{_BREAK}[A-Za-z0-9+/]++=*+(?=[ \t]*(?:[\r\n\\\"']|\Z)))*+")
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"PRIVATE KEY-----", rest=_KEY_REST),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}", r"gh[pousr]_"),
     SecretRule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{20,}", r"xox[abprs]-"),
 )
@@ -56,18 +64,28 @@ Span = tuple[int, int, str]
 def spans_of(texts: pa.Array, automaton: ByteAutomaton, rules: tuple[SecretRule, ...]) -> list[list[Span]]:
     """(start, end, kind) of each text's secrets in code points, by start, then rule."""
     expressions = [re.compile(r.pattern, re.ASCII | re.IGNORECASE * r.ignore_case) for r in rules]
+    rests = [re.compile(r.rest.encode()) if r.rest else None for r in rules]
     out: list[list[Span]] = [[] for _ in range(len(texts))]
+
+    def characters(some: np.ndarray) -> int:
+        return int(np.count_nonzero((some & 0xC0) != 0x80))  # bytes that continue one don't count
+
     for row, part in slices(texts):
         data, at = text_bytes(part)
         for a, b in matching_stretches(automaton, data, at):
             k = int(np.searchsorted(at, a, "right")) - 1
-            # Bytes that continue a character don't count as one.
-            before = int(np.count_nonzero((data[at[k]:a] & 0xC0) != 0x80))
+            before = characters(data[at[k]:a])
             stretch = data[a:b].tobytes().decode()
-            out[row + k] += [(before + m.start(), before + m.end(), n)
-                             for n, (rule, expression) in enumerate(zip(rules, expressions, strict=True))
-                             for m in expression.finditer(stretch)
-                             if len(m[rule.group]) >= rule.least]
+            for n, (rule, expression, rest) in enumerate(zip(rules, expressions, rests, strict=True)):
+                for m in expression.finditer(stretch):
+                    if len(m[rule.group]) < rule.least:
+                        continue
+                    end = before + m.end()
+                    if rest:
+                        behind = a + len(stretch[:m.end()].encode())
+                        more = rest.match(memoryview(data)[behind:at[k + 1]])
+                        end += characters(data[behind:behind + more.end()]) if more else 0
+                    out[row + k].append((before + m.start(), end, n))
     return [[(s, e, rules[n].kind) for s, e, n in sorted(found, key=lambda x: (x[0], x[2]))] for found in out]
 
 

@@ -221,3 +221,19 @@ def test_urls_are_judged_by_rules_and_links(spark):
     assert found == {1: ("bad.net", "/x", "net/", "block"), 2: ("a.com", "/", None, "block"),
                      3: ("good.org", "/fr/1", "org/fr/", "allow"), 4: ("b.com", "/p", None, "allow"),
                      5: ("", "", None, "allow"), 6: ("", "", None, "allow")}
+
+
+def test_private_keys_are_replaced_whole(spark):
+    # Keys made up for the test; é stands before and within to tell characters from bytes.
+    body = ["MIIB" + "aB3/" * 15, "q+Z9" * 16, "c2hvcnQ="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = ["é\n" + "\n".join([begin, *body, end]) + "\nafter it",
+             "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *body, end, "after it"]),
+             '{"key": "' + "\\n".join([begin, *body, end]) + '\\n"}',
+             "\r\n".join([begin, *body, "", "cut off before its end"]),
+             f"the line {begin} opens a key - é",
+             "\n".join([begin, *body, end, "between", begin, *body, end])]
+    replaced = [r["text"] for r in redact_secrets(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert replaced == ["é\n[private_key]\nafter it", "[private_key]\nafter it", '{"key": "[private_key]\\n"}',
+                        "[private_key]\r\n\r\ncut off before its end", "the line [private_key] opens a key - é",
+                        "[private_key]\nbetween\n[private_key]"]
