@@ -149,8 +149,8 @@ def test_tokens_equal_those_of_the_tokenizer_file(spark):
 
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["Don't  stop\n\n été 123", "<|endoftext|> x", "a b \t"]
-    tokenizer.encode_special_tokens = True
+    texts = ["Don't  stop\n\n été 123", "<|endoftext|> x", "a b \t",
+             "one  <|endoftext|><|endoftext|>\n two <|endoftext"]
     for row in token_pieces(documents(spark, texts)).collect():
         ids = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], "<u4").tolist() == [*ids, 0]
