@@ -238,3 +238,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     placed = numbered.withColumn("place", place("len", "number"))
     return placed.select("row.*", "place.*")
+
+
+def join_sequences(packed: DataFrame, id_bytes: int = 4) -> DataFrame:
+    """The training sequences: sequence_id, tokens and pieces.
+
+    ``packed`` has the pieces of ``token_pieces`` with their places from
+    ``pack_pieces``.  ``tokens`` holds the ids of a sequence in order, and
+    ``pieces`` tells which part of which document lies at which offset.
+    """
+    @F.pandas_udf("array<int>")
+    def numbers(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: np.frombuffer(x, f"<u{id_bytes}").astype(np.int32))
+
+    listed = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(
+        F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("all"))
+    joined = F.aggregate("all", F.lit(b""), lambda ids, one: F.concat(ids, one["ids"]))
+    return listed.select("sequence_id", numbers(joined).alias("tokens"),
+                         F.transform("all", lambda one: one.dropFields("ids")).alias("pieces"))

@@ -14,7 +14,7 @@ from clicktrail.llm.graph import broadcast_if_small
 from clicktrail.llm.jaccard_join import row_key, similar_documents
 from clicktrail.llm.language_id import UNDETERMINED, fit_languages, predict_language
 from clicktrail.llm.secret_scan import redact_secrets
-from clicktrail.llm.sequence_packing import pack_pieces, token_pieces
+from clicktrail.llm.sequence_packing import join_sequences, pack_pieces, token_pieces
 from clicktrail.llm.source_mixing import take_mix
 from clicktrail.session import new_work_folder
 from clicktrail.sources.tables import read_table
@@ -54,10 +54,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents' tokens in sequences of at most 2048."""
-    pieces = token_pieces(docs, capacity=2048)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
-                       capacity=2048)
+    """Join the documents' tokens to training sequences of at most 2048."""
+    pieces = token_pieces(docs, capacity=2048, id_bytes=2)  # ids below 65,536 take half the space
+    return join_sequences(pack_pieces(pieces, capacity=2048), id_bytes=2)
 
 
 STAGES = [
