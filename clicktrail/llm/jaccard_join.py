@@ -284,19 +284,11 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents by links between similar sets of word shingles.
-
-    ``docs`` has doc_id (an integer) and text; other columns are ignored.  A
-    document's set holds its distinct shingles of ``width`` words, or all its
-    words as one if there are fewer.  Two documents are linked if their sets'
-    Jaccard similarity is at least ``percent`` per cent.  Returns for each row:
-    doc_id, n_shingles, component_id, the smallest doc_id that links lead to, and
-    row_key, which tells apart rows of one doc_id (see ``row_key``).  A null text or
-    one without words is linked with nothing.  A row without a doc_id takes part;
-    its component_id is null if no row that it is linked with has one.
+def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, row_key, n (shingles) and component of each row, for ``similar_documents``.
 
-    Sets are told apart by 64-bit hashes.
+    Rows that links lead to have the same component, whether they have a doc_id or
+    not.  It is null for a text without words.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"),
                        F.col("text").cast("string").alias("text"))
@@ -320,9 +312,25 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         _small_links(small.where(F.col("n") <= boundary), percent))
     components = connected_components(links).checkpoint()
 
-    labelled = every.join(
-        components, F.col("set_id") == F.col("node"), "left").select(
+    return every.join(components, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "row_key", "n", F.coalesce("component", "set_id").alias("component"))
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents by links between similar sets of word shingles.
+
+    ``docs`` has doc_id (an integer) and text; other columns are ignored.  A
+    document's set holds its distinct shingles of ``width`` words, or all its
+    words as one if there are fewer.  Two documents are linked if their sets'
+    Jaccard similarity is at least ``percent`` per cent.  Returns for each row:
+    doc_id, n_shingles, component_id, the smallest doc_id that links lead to, and
+    row_key, which tells apart rows of one doc_id (see ``row_key``).  A null text or
+    one without words is linked with nothing.  A row without a doc_id takes part;
+    its component_id is null if no row that it is linked with has one.
+
+    Sets are told apart by 64-bit hashes.
+    """
+    labelled = group_similar(docs, width, percent)
     joined = join_to_least(labelled.where("n > 0"), "component", "doc_id").select(
         "doc_id", F.col("n").alias("n_shingles"), F.col("least").alias("component_id"), "row_key")
     return joined.unionByName(labelled.where("n = 0").select(

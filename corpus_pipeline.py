@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm.graph import broadcast_if_small
-from clicktrail.llm.jaccard_join import row_key, similar_documents
+from clicktrail.llm.graph import broadcast_if_small, join_to_least
+from clicktrail.llm.jaccard_join import group_similar, row_key
 from clicktrail.llm.language_id import UNDETERMINED, fit_languages, predict_language
 from clicktrail.llm.secret_scan import redact_secrets
 from clicktrail.llm.sequence_packing import join_sequences, pack_pieces, token_pieces
@@ -31,15 +31,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (5 words, 0.8).
+    """Keep one document of each group of near copies (5 words, 0.8).
 
-    Rows without an id go if they are copies of one with an id.  Rows that share an
-    id count as one document.
+    It is the one with the smallest id; rows without an id come last, and a hash of
+    the text decides between equal ids.  Of rows with the same id and text, one stays.
     """
-    groups = similar_documents(docs, width=5, percent=80)
-    copies = groups.where("component_id is not null and not doc_id <=> component_id")
+    groups = group_similar(docs, width=5, percent=80).select("row_key", "component", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("place"))
+    copies = join_to_least(groups.where("component is not null"), "component", "place").where("place != least")
     copies = broadcast_if_small(copies.select(F.col("row_key").alias("copied")).distinct())
-    return docs.join(copies, row_key() == copies["copied"], "left_anti")
+    kept = docs.join(copies, row_key() == copies["copied"], "left_anti")
+
+    repeated = groups.groupBy("row_key").count().where("count > 1").select(F.col("row_key").alias("copied"))
+    repeated = broadcast_if_small(repeated.join(copies, "copied", "left_anti"))
+    if repeated.isEmpty():
+        return kept
+    # Only repeated rows are gathered, so that the other texts needn't be moved.
+    several = kept.join(repeated, row_key() == repeated["copied"], "left_semi")
+    one = several.groupBy(row_key().alias("key")).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return kept.join(repeated, row_key() == repeated["copied"], "left_anti").unionByName(one)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

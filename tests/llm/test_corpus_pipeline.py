@@ -26,3 +26,12 @@ def test_sequences_hold_all_tokens(spark):
     for i, text in texts.items():
         ids = [x for _, part in sorted(found[i].items()) for x in part]
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+
+
+def test_one_document_of_each_group_stays(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, first), (2, first + " x"), (None, first), (None, second), (None, second), (None, second + " x"),
+            (5, third), (5, third + " x"), (7, "alone"), (8, None)]
+    kept = pipeline.drop_near_duplicates(spark, documents(spark, rows * 2), "").collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "-")[0]) for r in kept) == [
+        (0, "b"), (1, "a"), (5, "c"), (7, "a"), (8, "-")]
