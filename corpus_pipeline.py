@@ -23,8 +23,13 @@ LEAST_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or without a clear language; set lang to the language found."""
+    """Drop documents without letters or without a clear language; set lang to the language found.
+
+    If no document has a lang to learn from, all that have letters stay as they are.
+    """
     model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predict_language(docs, model).where(
         (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)

@@ -35,3 +35,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = pipeline.drop_near_duplicates(spark, documents(spark, rows * 2), "").collect()
     assert sorted((r["doc_id"] or 0, (r["text"] or "-")[0]) for r in kept) == [
         (0, "b"), (1, "a"), (5, "c"), (7, "a"), (8, "-")]
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = documents(spark, [(1, "some text"), (2, "12 !"), (3, None), (4, "текст")])
+    kept = pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (4, None)]
