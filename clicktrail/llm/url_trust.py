@@ -1,9 +1,10 @@
 """Judging URLs by host and path rules, and other hosts by their links.
 
 Rules decide where they fit.  For the remaining URLs, trust flows from hosts
-whose pages the rules allow along links, and distrust flows against the links
-from hosts whose pages they block: who links to a blocked host shares the
-blame.  Both are personalised PageRanks over the graph of hosts.
+whose URLs the rules allow along links, and distrust flows against the links
+from hosts whose URLs they block: who links to a blocked host shares the
+blame, whether the table has pages of that host or not.  Both are personalised
+PageRanks over the graph of hosts.
 """
 
 from __future__ import annotations
@@ -42,16 +43,27 @@ def rule_verdict(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return chosen
 
 
+def _linked_urls(html: Column) -> Column:
+    """The links of a page that name a host, as ``x://host/path``."""
+    return F.transform(F.regexp_extract_all(html, F.lit(_LINK), 1),
+                       lambda link: F.concat(F.lit("x:"), F.regexp_replace(link, "^(?i:https?:)", "")))
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """source, target, links: how many pages of a host link to another host."""
-    targets = F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all("html", F.lit(_LINK), 1),
-        lambda link: url_host(F.concat(F.lit("x:"), F.regexp_replace(link, "^(?i:https?:)", ""))))))
+    targets = F.explode(F.array_distinct(F.transform(_linked_urls(F.col("html")), url_host)))
     return (pages.select(url_host(F.col("url")).alias("source"), targets.alias("target"))
              .where("source != '' and target != '' and source != target")
              .groupBy("source", "target").agg(F.count("*").alias("links")))
 
 
+def linked_urls(pages: DataFrame) -> DataFrame:
+    """host and path of each different URL that pages of other hosts link to."""
+    links = pages.select(url_host(F.col("url")).alias("source"), F.explode(_linked_urls(F.col("html"))).alias("link"))
+    return (links.select("source", url_host(F.col("link")).alias("host"), url_path(F.col("link")).alias("path"))
+            .where("source != '' and host != '' and source != host").select("host", "path").distinct())
+
+
 def spread_rank(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
     """Personalised PageRank: host, rank.
 
@@ -86,12 +98,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], most_distrust: float = 1
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "found", rule_verdict(F.col("host"), F.col("path"), rules))
-    # A host is a seed if rules allow, or block, more than half of its pages.
+    # A host is a seed if rules allow, or block, more than half of its pages and of
+    # the URLs that others link to.
+    linked = linked_urls(pages).withColumn("found", rule_verdict(F.col("host"), F.col("path"), rules))
+    known = judged.select("host", "path", "found").unionByName(linked)
+
     def most(verdict: str) -> Column:
         share = F.avg((F.coalesce("found.verdict", F.lit("")) == verdict).cast("int"))
         return F.when(share > 0.5, share).otherwise(0.0).alias(verdict)
 
-    hosts = judged.where("host != ''").groupBy("host").agg(most("allow"), most("block")).checkpoint()
+    hosts = known.where("host != ''").groupBy("host").agg(most("allow"), most("block")).checkpoint()
     sums = hosts.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"),
                      F.count("*").alias("hosts")).first()
 

@@ -237,3 +237,13 @@ def test_private_keys_are_replaced_whole(spark):
     assert replaced == ["é\n[private_key]\nafter it", "[private_key]\nafter it", '{"key": "[private_key]\\n"}',
                         "[private_key]\r\n\r\ncut off before its end", "the line [private_key] opens a key - é",
                         "[private_key]\nbetween\n[private_key]"]
+
+
+def test_links_to_blocked_hosts_without_pages_count(spark):
+    link = '<a href="http://{}">x</a>'.format
+    pages = [(1, "http://a.com/", link("never-read.net/x")), (2, "http://b.com/", link("c.com/")),
+             (3, "http://c.com/", None), (4, "http://d.com/", link("e.com/bad/1") + link("e.com/bad/2")),
+             (5, "http://f.com/", link("g.com/good"))]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = judge_urls(table, {"net/": "block", "e.com/bad/": "block", "g.com/bad/": "block"}).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow"}
