@@ -17,6 +17,7 @@ from clicktrail.llm.graph import connected_components
 from clicktrail.llm.jaccard_join import similar_documents
 from clicktrail.llm.language_id import fit_languages, predict_language
 from clicktrail.llm.license_scan import find_licenses
+from clicktrail.llm.license_texts import license_documents
 from clicktrail.llm.nearest_search import nearest_neighbours
 from clicktrail.llm.secret_scan import find_secrets, redact_secrets
 from clicktrail.llm.sequence_packing import pack_pieces, plan_sequences, token_pieces
@@ -247,3 +248,20 @@ def test_links_to_blocked_hosts_without_pages_count(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = judge_urls(table, {"net/": "block", "e.com/bad/": "block", "g.com/bad/": "block"}).collect()
     assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow"}
+
+
+def test_licenses_within_other_text(spark):
+    texts = dict(license_documents())
+    gnu = ("This file is part of a tool.\n\n{} is free software; you can redistribute it and/or\nmodify it under the terms of "
+           "the GNU {} Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or "
+           "(at your option) any later version.\n\nIt comes without any warranty.")
+    bsd = texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Works nor")
+    cases = [(f"Some title\n\nCopyright 2020 A. Writer\n\n{text}\n\nMore text after it.", name) for name, text in texts.items()]
+    cases += [(gnu.format("This program", "General", "2"), "GPL-2.0"), (gnu.format("This library", "Lesser General", "2.1"), "LGPL-2.1"),
+              (gnu.format("It", "Lesser General", "3"), "LGPL-3.0"), (gnu.format("It", "Affero General", "3"), "AGPL-3.0"),
+              ("/*\n * " + bsd.replace(". ", ".\n * ") + "\n */\nint main() {}", "BSD-3-Clause"),
+              ("This project is licensed under the MIT License.", "MIT"), ("SPDX-License-Identifier: ISC", "ISC"),
+              ("You may use all of the code here under the terms of the 3-clause BSD licence, if you like.", "BSD-3-Clause"),
+              ("The books are under the table of the house", None)]
+    found = find_licenses(documents(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [{x["license"] for x in r["licenses"]} for r in found] == [{name} - {None} for _, name in cases]
