@@ -13,15 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .vectors import each_below, matrix, merge, smallest, usable_vectors
+from .vectors import each_below, matrix, merge, smallest, usable_vectors, whole_numbers
 
-_LARGEST = 2.0 ** 28
 _SCORES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def _accumulate(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Scores of all queries against all rows of a block."""
-    scores = np.zeros((len(queries), len(rows)), dtype=np.int64)
+    scores = np.zeros((len(queries), len(rows)), dtype=np.result_type(queries, rows))
     for term in range(rows.shape[1]):
         asking = np.flatnonzero(queries[:, term])
         posted = np.flatnonzero(rows[:, term])
@@ -38,16 +37,12 @@ def highest_products(table: DataFrame, is_query: str, k: int = 5, scale: float =
     """Each query's k rows with the highest inner products of scaled integer vectors.
 
     ``table`` has vec_id and embedding; ``is_query`` is an SQL condition on
-    vec_id.  A component x counts as floor(scale * x), held within 2**28 either
-    way so that sums stay exact.  Returns query_id, rank (from 1), vec_id and
-    score, ties to the smaller vec_id; a query with fewer than k other rows gets
-    them all.  Vectors that are null or empty, or hold a null, NaN or infinite
+    vec_id.  A component x counts as floor(scale * x), of any size.  Returns
+    query_id, rank (from 1), vec_id and score, ties to the smaller vec_id; a query
+    with fewer than k other rows gets them all.  A score beyond 64 bits is an error.  Vectors that are null or empty, or hold a null, NaN or infinite
     component, take no part, and vectors only meet others of their length.
     """
-    scaled = F.transform("vector", lambda x: F.greatest(F.lit(-_LARGEST), F.least(
-        F.lit(_LARGEST), F.floor(x * scale).cast("double"))).cast("long"))
-    rows = usable_vectors(table).select("vec_id", scaled.alias("vector"),
-                                        F.expr(is_query).alias("is_query")).checkpoint()
+    rows = usable_vectors(table).withColumn("is_query", F.expr(is_query)).checkpoint()
     counts = rows.agg(F.count("*"), F.count_if("is_query")).first()
     row_blocks, query_blocks = 1 + counts[0] // block_rows, 1 + counts[1] // block_rows
 
@@ -68,6 +63,7 @@ def highest_products(table: DataFrame, is_query: str, k: int = 5, scale: float =
             return pa.table(out, schema=_SCORES)
         query_ids, query_rows = matrix(block.filter(asks))
         ids, vectors = matrix(block.filter(pa.compute.invert(asks)))
+        query_rows, vectors = whole_numbers(query_rows, scale), whole_numbers(vectors, scale)
         for first in range(0, len(query_ids), 64):  # scores of a few queries stay in cache
             part = query_ids[first:first + 64]
             scores = _accumulate(query_rows[first:first + 64], vectors)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_folder
 from ..sources.tables import read_table
+from .centroid_clustering import cluster_vectors
+from .chat_formatting import fingerprint_conversations, format_turns, read_turns
 from .exact_search import highest_products
 from .jaccard_join import similar_documents
 from .language_id import fit_languages, held_out, predict_language
@@ -16,6 +18,7 @@ from .secret_scan import BASE_RULES, find_secrets
 from .sequence_packing import pack_pieces, token_pieces
 from .shard_shuffle import LAW, write_shuffled_shards
 from .source_mixing import mix_sources
+from .target_resampling import draw_like_target
 from .url_trust import judge_urls
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -93,3 +96,25 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     found = find_licenses(read_table(spark, folder, "documents"))
     best = F.array_max(F.transform("licenses", lambda x: F.struct(x["dice"], x["license"])))
     return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "licenses")
+
+
+def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark's texts, and draw a quarter of them."""
+    return draw_like_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings of 64 components around 16 centroids, with the clusters' inertia."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings"))
+    rows = found.rows.checkpoint()
+    inertia = dict(rows.groupBy("cluster").agg(F.sum("distance")).collect())  # a row for each centroid
+    clusters = spark.createDataFrame(
+        [(j, inertia.get(j), sum(inertia.values()), ",".join(map(str, c))) for j, c in enumerate(found.centroids)],
+        "cluster int, cluster_inertia long, inertia long, components string")
+    return rows.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, read them back and return a digest of each."""
+    return fingerprint_conversations(read_turns(format_turns(conversations)))

@@ -72,9 +72,13 @@ def spans_of(texts: pa.Array, automaton: ByteAutomaton, rules: tuple[SecretRule,
 
     for row, part in slices(texts):
         data, at = text_bytes(part)
-        for a, b in matching_stretches(automaton, data, at):
-            k = int(np.searchsorted(at, a, "right")) - 1
-            before = characters(data[at[k]:a])
+        k, counted, before = -1, 0, 0
+        for a, b in matching_stretches(automaton, data, at):  # in order, so that bytes are counted once
+            if k < 0 or a >= at[k + 1]:
+                k = int(np.searchsorted(at, a, "right")) - 1
+                counted, before = at[k], 0
+            before += characters(data[counted:a])
+            counted = a
             stretch = data[a:b].tobytes().decode()
             for n, (rule, expression, rest) in enumerate(zip(rules, expressions, rests, strict=True)):
                 for m in expression.finditer(stretch):

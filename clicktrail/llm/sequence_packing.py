@@ -10,10 +10,6 @@ place of each number, so the work on documents is never gathered in one task.
 
 from __future__ import annotations
 
-import base64
-import json
-import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,56 +19,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# How the byte-level BPE vocabulary splits text before merging bytes.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
-                 r"""|\s+(?!\S)|\s+""")
+from .text_encoding import TextEncoder, read_vocabulary
+
 _PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                            ("length", pa.int64()), ("ids", pa.binary())])
 _ROWS_PER_BUCKET = 4096
 
 
-def default_vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
-def added_tokens(vocabulary: str) -> dict[str, int]:
-    """The ids of the tokens that the tokenizer file beside a rank file adds to it."""
-    path = os.path.splitext(vocabulary)[0] + ".json"
-    if not os.path.exists(path):
-        return {}
-    with open(path, encoding="utf-8") as file:
-        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-
-
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048,
                  end_id: int = 0, id_bytes: int = 4) -> DataFrame:
     """Tokenise whole texts and cut those that exceed ``capacity``.
 
     ``docs`` has doc_id and text; ``vocabulary`` is the path of a byte-level BPE
-    rank file on the driver; the tokenizer file of the same name beside it tells
-    which tokens are added, such as ``<|endoftext|>``, and they get their own ids.
+    rank file on the driver, with the tokenizer file of the same name beside it.  The
+    tokens that the latter adds, such as ``<|endoftext|>``, get their own ids.
     A document's ids are those of its text (none for null) and ``end_id``.
     Returns a row per piece: doc_id, piece (from 0), start (the document's ids
     before it), length, and ids as little-endian unsigned binary of ``id_bytes``
     (2 or 4) each.  Of a cut document only the first piece can be shorter than
     ``capacity``.
     """
-    vocabulary = vocabulary or default_vocabulary()
-    with open(vocabulary, "rb") as file:
-        rank_lines = file.read()
-    added = added_tokens(vocabulary)
+    known = read_vocabulary(vocabulary)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank)
-                 for token, rank in map(bytes.split, rank_lines.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-        holds_added = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
-
-        def encode(text: str) -> list[int]:
-            return encoding.encode(text, allowed_special="all") if holds_added(text) else encoding.encode_ordinary(text)
-
+        encode = TextEncoder(known).encode
         for batch in batches:
             rows, held = [], 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

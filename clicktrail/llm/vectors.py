@@ -36,9 +36,20 @@ def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], flat.reshape(len(ids), -1)[order]
 
 
+def whole_numbers(vectors: np.ndarray, scale: float) -> np.ndarray:
+    """floor(scale * x) of every component x, for exact sums of products.
+
+    64-bit numbers where such sums surely fit them, else Python's unbounded ones.
+    """
+    scaled = np.floor(vectors * scale)
+    if 8.0 * scaled.shape[1] * np.abs(scaled).max(initial=0) ** 2 < 2.0 ** 62:
+        return scaled.astype(np.int64)
+    return np.frompyfunc(int, 1, 1)(scaled)
+
+
 def smallest(scores: np.ndarray, k: int) -> np.ndarray:
     """Places of the k smallest scores, the first ones among equals, in order."""
-    if len(scores) > k:
+    if len(scores) > k and scores.dtype != object:
         limit = np.partition(scores, k - 1)[k - 1]
         places = np.flatnonzero(scores <= limit)
         return places[np.argsort(scores[places], kind="stable")[:k]]

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from clicktrail.llm.language_id import fit_languages, predict_language
 from clicktrail.llm.license_scan import find_licenses
 from clicktrail.llm.license_texts import license_documents
 from clicktrail.llm.nearest_search import nearest_neighbours
-from clicktrail.llm.secret_scan import find_secrets, redact_secrets
+from clicktrail.llm.secret_scan import RULES, find_secrets, redact_secrets, spans_of
 from clicktrail.llm.sequence_packing import pack_pieces, plan_sequences, token_pieces
 from clicktrail.llm.shard_shuffle import write_shuffled_shards
 from clicktrail.llm.source_mixing import mix_sources, take_mix
@@ -265,3 +266,32 @@ def test_licenses_within_other_text(spark):
               ("The books are under the table of the house", None)]
     found = find_licenses(documents(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
     assert [{x["license"] for x in r["licenses"]} for r in found] == [{name} - {None} for _, name in cases]
+
+
+def test_products_of_large_components_over_several_blocks(spark):
+    rng = np.random.default_rng(11)
+    vectors = (rng.standard_normal((150, 6)) * 3e6).tolist()
+    rows = [(i, v) for i, v in enumerate(vectors)] + [(5, vectors[5])]
+    found = highest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 50 = 0",
+                             block_rows=20).orderBy("query_id", "rank").collect()
+    whole = [[int(np.floor(x * 256)) for x in v] for v in vectors]
+    expected = []
+    for q in range(0, 150, 50):
+        scores = [(-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q]
+        expected += [(q, k + 1, i, -score) for k, (score, i) in enumerate(sorted(scores)[:5])]
+    assert list(map(tuple, found)) == expected
+
+
+def test_products_beyond_64_bit_sums(spark):
+    # The squares exceed 64 bits, but cancel out in the scores.
+    rows = [(0, [1e10, 1e10]), (1, [1e10, -1e10]), (2, [3e10, -3e10 + 1])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = highest_products(table, "vec_id = 0", k=2, scale=1.0).orderBy("rank").collect()
+    assert list(map(tuple, found)) == [(0, 1, 2, 10 ** 10), (0, 2, 1, 0)]
+
+
+def test_spans_in_a_long_text_with_many_secrets():
+    # Secrets made up for the test.
+    texts = ["é " * 3, "ü token=abcdef12 x\n" * 20_000, "password: hunter22"]
+    spans = spans_of(pa.array(texts), compile_patterns([(r.scan, r.ignore_case) for r in RULES]), RULES)
+    assert spans == [[], [(20 * i + 2, 20 * i + 16, "assign") for i in range(20_000)], [(0, 18, "assign")]]
