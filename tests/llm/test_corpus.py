@@ -294,4 +294,4 @@ def test_spans_in_a_long_text_with_many_secrets():
     # Secrets made up for the test.
     texts = ["é " * 3, "ü token=abcdef12 x\n" * 20_000, "password: hunter22"]
     spans = spans_of(pa.array(texts), compile_patterns([(r.scan, r.ignore_case) for r in RULES]), RULES)
-    assert spans == [[], [(20 * i + 2, 20 * i + 16, "assign") for i in range(20_000)], [(0, 18, "assign")]]
+    assert spans == [[], [(19 * i + 2, 19 * i + 16, "assign") for i in range(20_000)], [(0, 18, "assign")]]
