@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import journeys
+from ..operators import journeys, related
 from ..sources.event_files import scan_event_files
 from ..sources.tables import read_event_log, table_path
 
@@ -32,3 +32,8 @@ def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
 def referer_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per referring host and landing page of the site that others refer to."""
     return journeys.referer_sources(scan_event_files(spark, table_path(folder, "referred_log")))
+
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each documented class the ten others most often read in the same sessions."""
+    return related.related_pages(read_event_log(spark, folder))

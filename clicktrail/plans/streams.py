@@ -22,18 +22,20 @@ from ..operators.user_agents import load_ua_rules
 from ..schema import EVENT_COLUMNS, event_struct
 from ..session import new_work_folder
 from ..sources.event_files import AVRO_FORMAT, conform_events
-from ..sources.messages import encode_messages, key_text, read_topic
+from ..sources.messages import encode_messages, read_topic
 from ..sources.tables import read_table
 from .ingest import HIT_SCHEMA, accepted, map_flagged_hits, rejected
 from .messages import writer_schema
-from ..streaming.runner import read_back, read_table_stream, start
+from ..streaming.daily_table import DailyEventTable
+from ..streaming.live import LIVE_LATENESS_MS, LiveDisplays, location_rows, visitor_rows
+from ..streaming.runner import CATCH_UP, read_back, read_table_stream, start
 from ..streaming import flags as SF
 from ..streaming import messages as SM
-from ..streaming.windows import DistinctStream, SlidingCountStream, TrendingStream, run_window_stream
+from ..streaming.windows import DistinctStream, SlidingCountStream, TrendingStream
 
-# Events land up to two days late.  Windows stay open for three, so that they
-# count every event; a live display passes a shorter time.
-DEFAULT_LATENESS_MS = 3 * 24 * 60 * 60 * 1000
+# Events land up to two days late.  Windows over landed events stay open for three,
+# so that they count every event.
+LANDING_LATENESS_MS = 3 * 24 * 60 * 60 * 1000
 
 
 def _topic(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -102,13 +104,13 @@ def land_event_files(spark, folder, work: str | None = None, trigger: dict | Non
         return spark.createDataFrame([], event_struct())
 
 
-def _window_rows_from_log(spark, folder, value_col: str, alias: str) -> DataFrame:
+def _window_rows_from_log(spark, folder, value_col: str) -> DataFrame:
     events = read_table_stream(spark, folder, "event_log", event_struct())
-    return events.select(F.col("timestamp").alias("ts_ms"), F.col(value_col).alias(alias))
+    return events.select(F.col("timestamp").alias("ts_ms"), F.col(value_col).alias("value"))
 
 
 def _run_windows(spark, rows, kind, schema) -> DataFrame:
-    run_window_stream(rows, kind, f"{kind.root}/checkpoint")
+    kind.start(rows)
     return kind.results(spark, schema)
 
 
@@ -122,57 +124,83 @@ _TRENDING = T.StructType([T.StructField("window_minutes", T.IntegerType()),
                           T.StructField("rank", T.IntegerType()),
                           T.StructField("location", T.StringType()),
                           T.StructField("views", T.LongType())])
+_LOCATIONS = T.StructType([T.StructField("partition", T.IntegerType()),
+                           T.StructField("offset", T.LongType()),
+                           T.StructField("location", T.StringType())])
 
 
-def sliding_counts_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+def sliding_counts_stream(spark, folder, allowed_lateness_ms: int = LANDING_LATENESS_MS,
                           work: str | None = None):
     """One-minute page-view counts every 15 s over the event log stream."""
     kind = SlidingCountStream(work or new_work_folder(spark, "sliding"),
                               allowed_lateness_ms=allowed_lateness_ms)
-    return _run_windows(spark, _window_rows_from_log(spark, folder, "location", "value"), kind,
-                        _SLIDING)
+    return _run_windows(spark, _window_rows_from_log(spark, folder, "location"), kind, _SLIDING)
 
 
-def active_users_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+def active_users_stream(spark, folder, allowed_lateness_ms: int = LANDING_LATENESS_MS,
                         work: str | None = None):
     """Exact 30-minute distinct visitors every 5 s over the event log stream."""
     kind = DistinctStream(work or new_work_folder(spark, "active"), allowed_lateness_ms=allowed_lateness_ms)
-    return _run_windows(spark, _window_rows_from_log(spark, folder, "partyId", "visitor"), kind,
-                        _ACTIVE)
+    return _run_windows(spark, _window_rows_from_log(spark, folder, "partyId"), kind, _ACTIVE)
 
 
-def trending_pages_stream(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+def trending_pages_stream(spark, folder, allowed_lateness_ms: int = LANDING_LATENESS_MS,
                           work: str | None = None):
     """Top five URLs over 1, 5 and 15 minutes every 15 s over the event log stream."""
     kind = TrendingStream(work or new_work_folder(spark, "trending"), allowed_lateness_ms=allowed_lateness_ms)
-    return _run_windows(spark, _window_rows_from_log(spark, folder, "location", "value"), kind,
-                        _TRENDING)
+    return _run_windows(spark, _window_rows_from_log(spark, folder, "location"), kind, _TRENDING)
 
 
-def active_users_dashboard(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+def active_users_dashboard(spark, folder, allowed_lateness_ms: int = LIVE_LATENESS_MS,
                            work: str | None = None):
     """Distinct message keys over 30 minutes every 5 s, by broker time;
     payloads are not decoded."""
-    rows = (_topic(spark, folder).where(F.col("key").isNotNull())
-            .select(F.unix_millis("timestamp").alias("ts_ms"), key_text("key").alias("visitor")))
     kind = DistinctStream(work or new_work_folder(spark, "active-dashboard"),
                           allowed_lateness_ms=allowed_lateness_ms)
-    return _run_windows(spark, rows, kind, _ACTIVE)
+    return _run_windows(spark, visitor_rows(_topic(spark, folder)), kind, _ACTIVE)
 
 
-def trending_pages_dashboard(spark, folder, allowed_lateness_ms: int = DEFAULT_LATENESS_MS,
+def trending_pages_dashboard(spark, folder, allowed_lateness_ms: int = LIVE_LATENESS_MS,
                              work: str | None = None):
     """Top five URLs of decodable messages over 1, 5 and 15 minutes every
     15 s, by broker time."""
-    decoded = SM.decode_stream(_topic(spark, folder).withColumnRenamed("timestamp", "msg_ts"),
-                               writer_schema(spark, folder), keep=("msg_id", "msg_ts"))
-    rows = (decoded.where(F.col("reject_reason").isNull())
-            .select(F.unix_millis("msg_ts").alias("ts_ms"), F.col("location").alias("value")))
     kind = TrendingStream(work or new_work_folder(spark, "trending-dashboard"),
                           allowed_lateness_ms=allowed_lateness_ms)
+    rows = location_rows(_topic(spark, folder), writer_schema(spark, folder))
     return _run_windows(spark, rows, kind, _TRENDING)
 
 
+def live_dashboard(spark, folder, work: str | None = None):
+    """The three live displays run together over the stored topic, as one table.
+
+    The count of active visitors ends with 0, to which it falls once traffic stops.
+    """
+    displays = LiveDisplays(work or new_work_folder(spark, "live-dashboard"))
+    for query in displays.start(_topic(spark, folder), writer_schema(spark, folder), trigger=CATCH_UP):
+        query.awaitTermination()
+    active = displays.active.results(spark, _ACTIVE)
+    idle = active.agg(F.max("window_end").alias("last")).where("last IS NOT NULL").select(
+        (F.col("last") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"),
+        F.lit(0).cast("bigint").alias("active_users"))
+    rows = [active.unionByName(idle).select(F.lit("active").alias("display"), F.lit(30).alias("window_minutes"),
+                                            "window_end", F.col("active_users").alias("count")),
+            displays.trending.results(spark, _TRENDING).withColumnRenamed("views", "count")
+            .withColumn("display", F.lit("top")),
+            read_back(spark, displays.locations, _LOCATIONS).withColumn("display", F.lit("location"))]
+    table = rows[0]
+    for more in rows[1:]:
+        table = table.unionByName(more, allowMissingColumns=True)
+    return table.select("display", "window_minutes", "window_end", "rank", "partition", "offset",
+                        "location", "count")
+
+
+def daily_event_table(spark, folder, work: str | None = None):
+    """Landed event files loaded into a lasting table by day, without repeated rows."""
+    table = DailyEventTable(work or new_work_folder(spark, "daily-events"))
+    table.load(spark, f"{folder}/event_log*.parquet")
+    return table.read(spark)
+
+
 def _hits_stream(spark, folder) -> DataFrame:
     return read_table_stream(spark, folder, "hits", HIT_SCHEMA)
 

@@ -1,12 +1,15 @@
 """Quality flags on a stream of raw hits, with per-group state that expires.
 
-A hit repeats its group when the group had an earlier hit at most ``gap``
-before it; a session opens when its session had no hit within ``gap``
-before.  The state of a group is the time of its latest hit; it expires
-(event-time timeout) once the watermark passes that time plus the gap, so
-state stays bounded by the groups active within the last gap.  Hits are
-expected in time order; within a micro-batch each group's hits are ordered
-by (time, hit ID).
+A hit repeats its group when the group had an earlier hit at most ``gap`` before it;
+a session opens when it had none.  A group's state is its runs: the first and last
+time of hits that follow each other within the gap.  A hit at ``t`` repeats exactly
+if a run began by ``t`` and ended no more than the gap before it, so hits that
+arrive after newer ones are flagged too.  No hit is dropped for being late.
+
+State is kept for ``keep_ms`` after a group's latest arrival, which bounds it by the
+groups active within that time.  The watermark follows the time of arrival.  A hit that arrives later still
+gets its row, flagged as its group's first.  A flag that was written isn't taken
+back when an earlier hit of the group turns up.
 """
 
 from __future__ import annotations
@@ -18,58 +21,58 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 DEFAULT_GAP_MS = 30 * 60 * 1000
+DEFAULT_KEEP_MS = 4 * DEFAULT_GAP_MS
+
+_STATE = T.StructType([T.StructField("begins", T.ArrayType(T.LongType())),
+                       T.StructField("ends", T.ArrayType(T.LongType()))])
+
 
-_STATE = T.StructType([T.StructField("last_ms", T.LongType())])
+def add_to_runs(runs: list[tuple[int, int]], ts: int, gap_ms: int) -> tuple[bool, list[tuple[int, int]]]:
+    """Whether a hit at ``ts`` repeats, and the runs with it."""
+    near = [(b, e) for b, e in runs if b - gap_ms <= ts <= e + gap_ms]
+    joined = (min([ts] + [b for b, _ in near]), max([ts] + [e for _, e in near]))
+    return any(b <= ts for b, _ in near), [r for r in runs if r not in near] + [joined]
 
 
-def _repeat_flags(gap_ms: int, flag: str, invert: bool):
+def _repeat_flags(gap_ms: int, keep_ms: int, flag: str, invert: bool):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts_ms", "hit_id"])
-        last = state.get[0] if state.exists else None
+        runs = list(zip(*state.get)) if state.exists else []
         flags = []
         for ts in pdf["ts_ms"].tolist():
-            repeat = last is not None and ts - last <= gap_ms
-            flags.append((not repeat) if invert else repeat)
-            last = ts if last is None else max(last, ts)
-        state.update((last,))
-        state.setTimeoutTimestamp(last + gap_ms + 1)
+            repeat, runs = add_to_runs(runs, ts, gap_ms)
+            flags.append(repeat != invert)
+        state.update(([b for b, _ in runs], [e for _, e in runs]))
+        state.setTimeoutTimestamp(int(pdf["arrived_ms"].max()) + keep_ms)
         yield pd.DataFrame({"hit_id": pdf["hit_id"].to_numpy(), flag: flags})
     return fn
 
 
-def _with_event_time(hits: DataFrame, watermark_delay: str) -> DataFrame:
-    return (hits.withColumn("_event_time", F.timestamp_millis("ts_ms"))
-            .withWatermark("_event_time", watermark_delay))
+def _flagged(hits: DataFrame, keys, gap_ms: int, keep_ms: int, flag: str, invert: bool) -> DataFrame:
+    out = T.StructType([T.StructField("hit_id", T.LongType()), T.StructField(flag, T.BooleanType())])
+    arriving = (hits.select(*keys, "hit_id", "ts_ms", F.current_timestamp().alias("arrived"))
+                .withWatermark("arrived", "1 minute").withColumn("arrived_ms", F.unix_millis("arrived")))
+    return arriving.groupBy(*keys).applyInPandasWithState(
+        _repeat_flags(gap_ms, keep_ms, flag, invert), out, _STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def flag_duplicates_stream(hits: DataFrame, keys=("party_id", "session_id", "page_view_id",
                                                    "event_type"),
-                           gap_ms: int = DEFAULT_GAP_MS, watermark_delay: str = "0 seconds") -> DataFrame:
+                           gap_ms: int = DEFAULT_GAP_MS, keep_ms: int = DEFAULT_KEEP_MS) -> DataFrame:
     """(hit_id, detected_duplicate) for each hit of a raw-hit stream."""
-    out = T.StructType([T.StructField("hit_id", T.LongType()),
-                        T.StructField("detected_duplicate", T.BooleanType())])
-    staged = _with_event_time(hits, watermark_delay).select(*keys, "hit_id", "ts_ms", "_event_time")
-    return staged.groupBy(*keys).applyInPandasWithState(
-        _repeat_flags(gap_ms, "detected_duplicate", invert=False), out, _STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    return _flagged(hits, keys, gap_ms, keep_ms, "detected_duplicate", invert=False)
 
 
 def flag_first_in_session_stream(hits: DataFrame, session_col: str = "session_id",
-                                 gap_ms: int = DEFAULT_GAP_MS,
-                                 watermark_delay: str = "0 seconds") -> DataFrame:
+                                 gap_ms: int = DEFAULT_GAP_MS, keep_ms: int = DEFAULT_KEEP_MS) -> DataFrame:
     """(hit_id, first_in_session) for each hit of a raw-hit stream; hits
     without a session are never first."""
-    out = T.StructType([T.StructField("hit_id", T.LongType()),
-                        T.StructField("first_in_session", T.BooleanType())])
-    staged = _with_event_time(hits, watermark_delay).select(session_col, "hit_id", "ts_ms",
-                                                            "_event_time")
-    with_session = staged.where(F.col(session_col).isNotNull()).groupBy(session_col)
-    flagged = with_session.applyInPandasWithState(
-        _repeat_flags(gap_ms, "first_in_session", invert=True), out, _STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    without = staged.where(F.col(session_col).isNull()).select(
+    flagged = _flagged(hits.where(F.col(session_col).isNotNull()), [session_col], gap_ms, keep_ms,
+                       "first_in_session", invert=True)
+    without = hits.where(F.col(session_col).isNull()).select(
         "hit_id", F.lit(False).alias("first_in_session"))
     return flagged.unionByName(without)

@@ -1,285 +1,179 @@
 """Sliding-window results over streams, each window emitted once, when closed.
 
-Streaming aggregation cannot rank, count distinct values exactly, or share
-one pane table between several window sizes, so the windows are maintained
-in ``foreachBatch`` with a small store of their own, below one folder:
-
-* ``panes/hour=H/batch_id=N``: the pane aggregates of micro-batch ``N``
-  (counts per pane and value, or distinct visitor-panes), by hour of the
-  pane, so closing a window reads only the hours it covers, however long
-  the stream has run;
-* ``progress/batch_id=N``: one row: the largest event time seen, the first
-  covered tick and the last tick emitted;
-* ``results/batch_id=N``: the windows closed by batch ``N``;
-* ``final/batch_id=N``: the windows still open after batch ``N``, if asked for;
-  they count only until a further batch arrives;
-* ``late/batch_id=N``: rows that arrived behind the watermark.
-
-The watermark is the largest event time seen minus the allowed lateness.
-Rows older than it are set aside as late, so windows that closed earlier are
-final.  A window closes when its end is at or below the watermark; it is
-then computed from the stored panes that cover it, never from one
-micro-batch alone.  Every output is written under its batch ID with
-overwrite, so a retried batch replaces its own output and nothing is
-duplicated; restarting from the checkpoint resumes with the next batch.
-:meth:`WindowStream.close_all` emits the windows still open when a finite
-input has been read to its end.
+Spark's watermark and state store keep the counts.  Rows are counted by pane (one
+slide long) and value, in blocks of time: a block covers every pane that the windows
+ending in it need, so its panes are enough to compute them.  When the watermark
+passes a block's end, Spark hands over all its panes in one micro-batch and drops
+them from its state; ``foreachBatch`` then only ranks them or counts distinct
+visitors, and writes the windows under the batch's ID, so that a retried batch
+replaces its own output.
+
+``refresh_ms`` is the time whose windows are emitted together.  A live display sets
+it to the slide; each pane then belongs to ``size / slide`` blocks.  A replay of
+stored rows uses an hour, which keeps the state near the size of the pane counts.
+
+Rows that arrive more than the allowed lateness behind the newest event miss the
+windows that have closed, and still count in those that are open.  A row without a
+value counts nowhere but moves time on: :func:`with_heartbeats` adds such rows, so
+that windows close while no messages arrive.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import floor_div, millis_to_timestamp
 from ..operators import windows as W
+from .runner import start
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("max_event_ms", T.LongType()),
-    T.StructField("first_tick", T.LongType()),
-    T.StructField("last_tick", T.LongType()),
-    T.StructField("emitted_through", T.LongType()),
-])
+HOUR_MS = 60 * W.MINUTE
 
 
-@dataclass
-class Progress:
-    max_event_ms: int | None = None
-    first_tick: int | None = None     # first tick covered by any on-time row
-    last_tick: int | None = None      # last tick covered by any on-time row
-    emitted_through: int | None = None
+def with_heartbeats(rows: DataFrame) -> DataFrame:
+    """``rows`` (ts_ms, value), and one row without a value each second."""
+    beats = rows.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return rows.select("ts_ms", "value").unionByName(beats.select(
+        F.unix_millis("timestamp").alias("ts_ms"), F.lit(None).cast("string").alias("value")))
 
 
 class WindowStream:
-    """Base of the window kinds; rows are (ts_ms, value) or (ts_ms, visitor)."""
+    """Base of the window kinds; rows are (ts_ms, value).
+
+    ``root`` holds the stream's checkpoint and the closed windows.
+    """
 
-    def __init__(self, root: str, slide_ms: int, span_panes: int, allowed_lateness_ms: int):
+    def __init__(self, root: str, size_ms: int, slide_ms: int, allowed_lateness_ms: int,
+                 refresh_ms: int):
+        W.panes_per_window(refresh_ms, slide_ms)  # a block holds whole slides
         self.root = root.rstrip("/")
+        self.size_ms = size_ms
         self.slide_ms = slide_ms
-        self.span_panes = span_panes  # panes that can reach one window
         self.allowed_lateness_ms = allowed_lateness_ms
-        # Progress written by this object, by batch ID; after a restart the
-        # stored progress table is read instead.
-        self._written: dict[int, Progress] = {}
+        self.refresh_ms = refresh_ms
 
-    # -- what a kind defines
-    def panes(self, rows: DataFrame) -> DataFrame:
+    def windows(self, panes: DataFrame, first: int, last: int) -> DataFrame:
+        """Result rows of the windows ending at ticks ``first`` to ``last``, from
+        (pane, value, n)."""
         raise NotImplementedError
 
-    def emit(self, panes: DataFrame, first: int, last: int, progress: Progress) -> DataFrame:
-        raise NotImplementedError
-
-    # -- the store
-    def _path(self, part: str, batch_id: int | None = None) -> str:
-        return f"{self.root}/{part}" + ("" if batch_id is None else f"/batch_id={batch_id}")
-
-    def _progress_before(self, spark: SparkSession, batch_id: int) -> Progress:
-        earlier = [b for b in self._written if b < batch_id]
-        if earlier:
-            return replace(self._written[max(earlier)])
-        try:
-            stored = spark.read.parquet(self._path("progress"))
-        except AnalysisException:
-            return Progress()
-        rows = (stored.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc())
-                .limit(1).collect())
-        if not rows:
-            return Progress()
-        r = rows[0]
-        return Progress(r["max_event_ms"], r["first_tick"], r["last_tick"], r["emitted_through"])
-
-    def _write_progress(self, spark: SparkSession, batch_id: int, p: Progress) -> None:
-        row = [(p.max_event_ms, p.first_tick, p.last_tick, p.emitted_through)]
-        (spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite")
-         .parquet(self._path("progress", batch_id)))
-        self._written[batch_id] = replace(p)
-
     @property
-    def panes_per_hour(self) -> int:
-        return max(1, 3_600_000 // self.slide_ms)
-
-    def _write_panes(self, panes: DataFrame, batch_id: int) -> None:
-        """Write a batch's panes into (hour, batch) partitions; a retried
-        batch replaces exactly its own partitions (dynamic overwrite)."""
-        (panes.withColumn("hour", F.floor(F.col("pane") / self.panes_per_hour).cast("bigint"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "batch_id").parquet(self._path("panes")))
-
-    def _stored_panes(self, spark: SparkSession, upto_batch: int, lo: int, hi: int) -> DataFrame:
-        panes = spark.read.parquet(self._path("panes"))
-        hours = F.col("hour").between(lo // self.panes_per_hour, hi // self.panes_per_hour)
-        return panes.where(hours & (F.col("batch_id") <= upto_batch)
-                           & F.col("pane").between(lo, hi)).drop("batch_id", "hour")
-
-    # -- one micro-batch
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = self._progress_before(spark, batch_id)
-        rows = batch.select("ts_ms", *[c for c in batch.columns if c != "ts_ms"])
-        rows = rows.where(F.col("ts_ms").isNotNull())
-        if prev.max_event_ms is not None:
-            watermark = prev.max_event_ms - self.allowed_lateness_ms
-            late = rows.where(F.col("ts_ms") < watermark)
-            rows = rows.where(F.col("ts_ms") >= watermark)
-            late.write.mode("overwrite").parquet(self._path("late", batch_id))
-        panes = self.panes(rows)
-        self._write_panes(panes, batch_id)
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    def pane_counts(self, rows: DataFrame) -> DataFrame:
+        """The stream of (block, pane, value, n), each block handed over when closed."""
+        covered = self.refresh_ms + self.size_ms - self.slide_ms
+        # Rows without a value stay: a filter would be applied before the watermark.
+        return (rows.select(F.timestamp_millis("ts_ms").alias("time"), "value",
+                            floor_div("ts_ms", self.slide_ms).alias("pane"))
+                .withWatermark("time", f"{self.allowed_lateness_ms} milliseconds")
+                .groupBy(F.window("time", f"{covered} milliseconds", f"{self.refresh_ms} milliseconds")
+                         .alias("block"), "pane", "value")
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    def _from_blocks(self, blocks: DataFrame) -> DataFrame | None:
+        """The windows of whole blocks; None without any block."""
+        begin = F.unix_millis("block.start")
+        lo, hi = blocks.agg(F.min(begin), F.max(begin)).first()
+        if lo is None:
+            return None
+        # Neighbouring blocks share panes.
+        panes = (blocks.where(F.col("value").isNotNull()).groupBy("pane", "value")
+                 .agg(F.max("n").alias("n")))
+        first = (lo + self.size_ms) // self.slide_ms
+        last = (hi + self.size_ms + self.refresh_ms) // self.slide_ms - 1
+        return self.windows(panes, first, last)
+
+    def write_closed(self, batch: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` function."""
+        batch.persist()  # evaluated twice
         try:
-            stats = (spark.read.parquet(self._path("panes")).where(F.col("batch_id") == batch_id)
-                     .agg(F.min("pane").alias("lo"), F.max("pane").alias("hi"),
-                          F.max("max_ms").alias("max_ms")).collect()[0])
-        except AnalysisException:  # no batch has produced a pane yet
-            stats = {"lo": None, "hi": None, "max_ms": None}
-        p = Progress(prev.max_event_ms, prev.first_tick, prev.last_tick, prev.emitted_through)
-        if stats["hi"] is not None:
-            p.max_event_ms = _max(p.max_event_ms, stats["max_ms"])
-            p.first_tick = _min(p.first_tick, stats["lo"] + 1)
-            p.last_tick = _max(p.last_tick, stats["hi"] + self.span_panes)
-        if p.max_event_ms is not None:
-            closed = (p.max_event_ms - self.allowed_lateness_ms) // self.slide_ms
-            self._emit_through(spark, batch_id, p, min(closed, p.last_tick))
-        self._write_progress(spark, batch_id, p)
-
-    def _emit_through(self, spark: SparkSession, batch_id: int, p: Progress, through: int,
-                      part: str = "results") -> None:
-        first = p.first_tick if p.emitted_through is None else p.emitted_through + 1
-        if first is None or through < first:
-            return
-        panes = self._stored_panes(spark, batch_id, first - self.span_panes, through - 1)
-        out = self.emit(panes, first, through, p)
-        out.write.mode("overwrite").parquet(self._path(part, batch_id))
-        p.emitted_through = through
-
-    def _last_batch(self, spark: SparkSession) -> int | None:
-        if self._written:
-            return max(self._written)
+            closed = self._from_blocks(batch)
+            if closed is not None:
+                closed.write.mode("overwrite").parquet(f"{self.root}/closed/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def start(self, rows: DataFrame, trigger: dict | None = None, wait: bool = True):
+        """Run over a stream of (ts_ms, value); by default to the end of what is there."""
+        writer = self.pane_counts(rows).writeStream.outputMode("append").foreachBatch(self.write_closed)
+        return start(writer, self.checkpoint, trigger, wait)
+
+    def closed_windows(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(self._path("progress")).agg(F.max("batch_id")).first()[0]
-        except AnalysisException:  # no batch yet
+            return spark.read.parquet(f"{self.root}/closed").drop("batch_id")
+        except AnalysisException:  # no window has closed yet
             return None
 
-    def close_all(self, spark: SparkSession) -> None:
-        """Emit every window still open; call once a finite input is consumed.
-
-        The stream can go on later: its next batch takes these windows back and
-        emits them when they close.
-        """
-        done = self._last_batch(spark)
-        if done is None:
-            return
-        p = self._progress_before(spark, done + 1)
-        if p.last_tick is not None:
-            self._emit_through(spark, done, p, p.last_tick, part="final")
-
-    def results(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        found = None
-        for path in (self._path("results"), self._path("final", self._last_batch(spark))):
-            try:
-                windows = spark.read.parquet(path).drop("batch_id")
-            except AnalysisException:  # no window closed there
-                continue
-            found = windows if found is None else found.unionByName(windows)
-        return spark.createDataFrame([], schema) if found is None else found
-
-    def late_rows(self, spark: SparkSession) -> DataFrame:
-        """Rows set aside because they arrived behind the watermark."""
+    def open_windows(self, spark: SparkSession) -> DataFrame | None:
+        """The windows still open when the stream stopped, as they stand, read from
+        Spark's state.  The stream can go on later and emits them when they close."""
         try:
-            return spark.read.parquet(self._path("late")).drop("batch_id")
-        except AnalysisException:
-            return spark.createDataFrame([], "ts_ms bigint")
-
-
-def _max(a, b):
-    return b if a is None else (a if b is None else max(a, b))
-
+            state = spark.read.format("statestore").load(self.checkpoint)
+        except AnalysisException:  # the stream has had no rows yet
+            return None
+        return self._from_blocks(state.select("key.*", "value.*").toDF("block", "pane", "value", "n"))
 
-def _min(a, b):
-    return b if a is None else (a if b is None else min(a, b))
+    def results(self, spark: SparkSession, schema) -> DataFrame:
+        """All windows of a stream that has stopped, closed and open."""
+        found = [w for w in (self.closed_windows(spark), self.open_windows(spark)) if w is not None]
+        if not found:
+            return spark.createDataFrame([], schema)
+        return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
 class SlidingCountStream(WindowStream):
-    """Rows per (window, value); rows are (ts_ms, value)."""
+    """Rows per (window_end, location)."""
 
     def __init__(self, root, size_ms=W.MINUTE, slide_ms=15 * W.SECOND, allowed_lateness_ms=0,
-                 count_col="views", value_name="location"):
-        super().__init__(root, slide_ms, W.panes_per_window(size_ms, slide_ms), allowed_lateness_ms)
-        self.n = W.panes_per_window(size_ms, slide_ms)
-        self.count_col = count_col
-        self.value_name = value_name
+                 refresh_ms=HOUR_MS):
+        super().__init__(root, size_ms, slide_ms, allowed_lateness_ms, refresh_ms)
 
-    def panes(self, rows):
-        return (rows.where(F.col("value").isNotNull())
-                .groupBy(floor_div("ts_ms", self.slide_ms).alias("pane"), "value")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("ts_ms").alias("max_ms")))
-
-    def emit(self, panes, first, last, progress):
-        counts = W.sliding_counts_from_panes(panes.select("pane", "value", "n"), self.n)
-        return (counts.where(F.col("tick").between(first, last))
-                .select(millis_to_timestamp(F.col("tick") * self.slide_ms).alias("window_end"),
-                        F.col("value").alias(self.value_name),
-                        F.col("n").cast("bigint").alias(self.count_col)))
+    def windows(self, panes, first, last):
+        n = W.panes_per_window(self.size_ms, self.slide_ms)
+        counts = W.sliding_counts_from_panes(panes, n).where(F.col("tick").between(first, last))
+        return counts.select(millis_to_timestamp(F.col("tick") * self.slide_ms).alias("window_end"),
+                             F.col("value").alias("location"), F.col("n").cast("bigint").alias("views"))
 
 
 class TrendingStream(WindowStream):
-    """Top ``k`` values per window for several sizes; rows are (ts_ms, value)."""
+    """Top ``k`` locations per window for several sizes."""
 
     def __init__(self, root, sizes_minutes=(1, 5, 15), slide_ms=15 * W.SECOND, k=5,
-                 allowed_lateness_ms=0, count_col="views", value_name="location"):
-        ns = [W.panes_per_window(m * W.MINUTE, slide_ms) for m in sizes_minutes]
-        super().__init__(root, slide_ms, max(ns), allowed_lateness_ms)
+                 allowed_lateness_ms=0, refresh_ms=HOUR_MS):
+        super().__init__(root, max(sizes_minutes) * W.MINUTE, slide_ms, allowed_lateness_ms, refresh_ms)
         self.sizes = tuple(sizes_minutes)
         self.k = k
-        self.count_col = count_col
-        self.value_name = value_name
 
-    def panes(self, rows):
-        return (rows.where(F.col("value").isNotNull())
-                .groupBy(floor_div("ts_ms", self.slide_ms).alias("pane"), "value")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("ts_ms").alias("max_ms")))
-
-    def emit(self, panes, first, last, progress):
-        top = W.trending_from_panes(panes.select("pane", "value", "n"), self.sizes, self.slide_ms,
-                                    self.k, first, last)
+    def windows(self, panes, first, last):
+        top = W.trending_from_panes(panes, self.sizes, self.slide_ms, self.k, first, last)
         return top.select("window_minutes",
                           millis_to_timestamp(F.col("tick") * self.slide_ms).alias("window_end"),
-                          "rank", F.col("value").alias(self.value_name),
-                          F.col("n").alias(self.count_col))
+                          "rank", F.col("value").alias("location"), F.col("n").alias("views"))
 
 
 class DistinctStream(WindowStream):
-    """Exact distinct visitors per window, 0 in idle gaps; rows are
-    (ts_ms, visitor)."""
-
-    def __init__(self, root, size_ms=30 * W.MINUTE, slide_ms=5 * W.SECOND,
-                 allowed_lateness_ms=0, count_col="active_users"):
-        n = W.panes_per_window(size_ms, slide_ms)
-        super().__init__(root, slide_ms, n, allowed_lateness_ms)
-        self.n = n
-        self.count_col = count_col
-
-    def panes(self, rows):
-        return (rows.where(F.col("visitor").isNotNull())
-                .groupBy("visitor", floor_div("ts_ms", self.slide_ms).alias("pane"))
-                .agg(F.max("ts_ms").alias("max_ms")))
-
-    def emit(self, panes, first, last, progress):
-        vpanes = panes.select("visitor", "pane").distinct()
-        counts = W.distinct_from_visitor_panes(vpanes, self.n, W.bucket_size(self.n, self.slide_ms),
-                                               first, last)
+    """Exact distinct visitors per window; the values are the visitors.
+
+    While heartbeats arrive, idle windows are emitted with 0.  ``results`` runs from
+    the first to the last window with a visitor and has every window between.
+    """
+
+    def __init__(self, root, size_ms=30 * W.MINUTE, slide_ms=5 * W.SECOND, allowed_lateness_ms=0,
+                 refresh_ms=HOUR_MS):
+        super().__init__(root, size_ms, slide_ms, allowed_lateness_ms, refresh_ms)
+
+    def windows(self, panes, first, last):
+        n = W.panes_per_window(self.size_ms, self.slide_ms)
+        visitor_panes = panes.select(F.col("value").alias("visitor"), "pane")
+        counts = W.distinct_from_visitor_panes(visitor_panes, n, W.bucket_size(n, self.slide_ms), first, last)
         return counts.select(millis_to_timestamp(F.col("tick") * self.slide_ms).alias("window_end"),
-                             F.col("value").alias(self.count_col))
-
-
-def run_window_stream(rows_stream: DataFrame, kind: WindowStream, checkpoint: str,
-                      trigger: dict | None = None, close_at_end: bool = True):
-    """Drive ``kind`` over a stream of prepared rows; on a finite replay,
-    close the remaining windows once everything is consumed."""
-    from .runner import start
-    writer = rows_stream.writeStream.foreachBatch(kind.process_batch)
-    query = start(writer, checkpoint, trigger)
-    if close_at_end:
-        kind.close_all(rows_stream.sparkSession)
-    return query
+                             F.col("value").alias("active_users"))
+
+    def results(self, spark, schema):
+        counts = super().results(spark, schema).where("active_users > 0").select(
+            floor_div(F.unix_millis("window_end"), self.slide_ms).alias("tick"), "active_users")
+        every = W.ticks_between(counts, W.bucket_size(1, self.slide_ms)).join(counts, "tick", "left")
+        return every.select(millis_to_timestamp(F.col("tick") * self.slide_ms).alias("window_end"),
+                            F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"))

@@ -44,3 +44,20 @@ def test_first_in_session_stream_matches_definition(spark, odd):
     got = {r["hit_id"]: r["first_in_session"]
            for r in streams.flag_first_in_session_stream(spark, odd).collect()}
     assert got == expected
+
+
+def test_late_hits_keep_a_row_and_their_flag(spark, scratch):
+    minute = 60_000
+    arrivals = [[(1, 100 * minute), (2, 200 * minute)],
+                [(3, 300 * minute)],
+                [(4, 110 * minute), (5, 50 * minute), (6, 229 * minute), (7, 231 * minute + 1)]]
+    schema = ("hit_id bigint, ts_ms bigint, party_id string, session_id string, page_view_id string,"
+              " event_type string")
+    for hits in arrivals:
+        rows = [(i, ts, "p", "s", None, "pageView") for i, ts in hits]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/hits.parquet")
+        repeats = streams.flag_duplicates_stream(spark, scratch, work=f"{scratch}/repeats")
+        opens = streams.flag_first_in_session_stream(spark, scratch, work=f"{scratch}/opens")
+    repeated = {1: False, 2: False, 3: False, 4: True, 5: False, 6: True, 7: True}
+    assert {r["hit_id"]: r["detected_duplicate"] for r in repeats.collect()} == repeated
+    assert {r["hit_id"]: not r["first_in_session"] for r in opens.collect()} == repeated

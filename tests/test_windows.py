@@ -14,8 +14,7 @@ from clicktrail.operators import windows as W
 from clicktrail.operators.approx import approx_active_users
 from clicktrail.schema import event_struct
 from clicktrail.streaming.runner import read_table_stream
-from clicktrail.streaming.windows import (DistinctStream, SlidingCountStream, TrendingStream,
-                                          run_window_stream)
+from clicktrail.streaming.windows import (DistinctStream, SlidingCountStream, TrendingStream)
 
 SCHEMA = "partyId string, timestamp bigint"
 ROWS = [("a", 1000), ("a", 1000), ("b", 5000)]
@@ -87,48 +86,40 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_streams_over_several_batches_equal_batch(spark, sf0001, scratch):
-    os.makedirs(f"{scratch}/in", exist_ok=True)
-    folder = _chunks(spark, sf0001, scratch)
-    events = spark.read.parquet(f"{sf0001}/event_log.parquet")
-    stream = read_table_stream(spark, folder, "event_log", event_struct(), max_files_per_trigger=1)
-    lateness = 3 * 24 * 3600 * 1000  # the log holds rows landing up to two days late
-    for kind, rows, batch in [
-        (SlidingCountStream(f"{scratch}/sliding", allowed_lateness_ms=lateness),
-         stream.select(F.col("timestamp").alias("ts_ms"), F.col("location").alias("value")),
-         W.sliding_counts(events)),
-        (DistinctStream(f"{scratch}/active", allowed_lateness_ms=lateness),
-         stream.select(F.col("timestamp").alias("ts_ms"), F.col("partyId").alias("visitor")),
-         W.active_users(events)),
-        (TrendingStream(f"{scratch}/trending", allowed_lateness_ms=lateness),
-         stream.select(F.col("timestamp").alias("ts_ms"), F.col("location").alias("value")),
-         W.trending(events)),
-    ]:
-        run_window_stream(rows, kind, f"{kind.root}/checkpoint")
-        got = kind.results(spark, batch.schema).select(*batch.columns)
-        assert spark.read.parquet(f"{kind.root}/progress").select("batch_id").distinct().count() >= 4
-        assert _same(got, batch)
-
-
-def test_stream_resumes_after_stop_without_repeats(spark, sf0001, scratch):
-    os.makedirs(f"{scratch}/in", exist_ok=True)
+LATENESS = 3 * 24 * 3600 * 1000  # the log holds rows landing up to two days late
+
+
+@pytest.mark.parametrize("kind_of, column, batch_of", [
+    (SlidingCountStream, "location", W.sliding_counts),
+    (DistinctStream, "partyId", W.active_users),
+    (TrendingStream, "location", W.trending)])
+def test_streams_over_several_batches_and_a_stop_equal_batch(spark, sf0001, scratch, kind_of, column, batch_of):
+    os.makedirs(f"{scratch}/in")
+    os.makedirs(f"{scratch}/live")
     staged = _chunks(spark, sf0001, scratch)
-    live = f"{scratch}/live"
-    os.makedirs(live)
-    for i in range(2):
-        shutil.copy(f"{staged}/event_log_{i}.parquet", f"{live}/event_log_{i}.parquet")
-    kind = SlidingCountStream(f"{scratch}/resume", allowed_lateness_ms=3 * 24 * 3600 * 1000)
-
-    def rows():
-        s = read_table_stream(spark, live, "event_log", event_struct(), max_files_per_trigger=1)
-        return s.select(F.col("timestamp").alias("ts_ms"), F.col("location").alias("value"))
-    run_window_stream(rows(), kind, f"{kind.root}/checkpoint", close_at_end=False)
-    for i in range(2, 4):
-        shutil.copy(f"{staged}/event_log_{i}.parquet", f"{live}/event_log_{i}.parquet")
-    run_window_stream(rows(), kind, f"{kind.root}/checkpoint")
-    batch = W.sliding_counts(spark.read.parquet(f"{sf0001}/event_log.parquet"))
-    got = kind.results(spark, batch.schema).select(*batch.columns)
-    assert _same(got, batch)
+    kind = kind_of(f"{scratch}/work", allowed_lateness_ms=LATENESS // 3)
+    for arrived in (range(2), range(2, 4)):
+        for i in arrived:
+            shutil.copy(f"{staged}/event_log_{i}.parquet", f"{scratch}/live/event_log_{i}.parquet")
+        stream = read_table_stream(spark, f"{scratch}/live", "event_log", event_struct(), max_files_per_trigger=1)
+        kind.start(stream.select(F.col("timestamp").alias("ts_ms"), F.col(column).alias("value")))
+    batch = batch_of(spark.read.parquet(f"{sf0001}/event_log.parquet"))
+    assert 0 < kind.closed_windows(spark).count() < batch.count()
+    assert _same(kind.results(spark, batch.schema).select(*batch.columns), batch)
+
+
+def _arrive(spark, folder, rows):
+    spark.createDataFrame(rows, "ts_ms bigint, value string").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_rows_count_in_open_windows_only(spark, scratch):
+    kind = SlidingCountStream(f"{scratch}/work", size_ms=10_000, slide_ms=5_000,
+                              allowed_lateness_ms=1_000, refresh_ms=5_000)
+    for rows in ([], [(100_000, "/a")], [(2_000, "/late"), (99_500, "/b"), (100_500, "/b")]):
+        _arrive(spark, f"{scratch}/in", rows)
+        kind.start(spark.readStream.schema("ts_ms bigint, value string").parquet(f"{scratch}/in"))
+    got = {(_ms(r["window_end"]), r["location"], r["views"]) for r in kind.results(spark, None).collect()}
+    assert got == {(100_000, "/b", 1), (105_000, "/a", 1), (105_000, "/b", 2), (110_000, "/a", 1), (110_000, "/b", 1)}
 
 
 def test_top_lines(spark):
@@ -138,19 +129,6 @@ def test_top_lines(spark):
         "1. /a (5)", "2. N/A (3)"]
 
 
-def test_late_rows_are_set_aside(spark, scratch):
-    kind = SlidingCountStream(f"{scratch}/late", size_ms=10_000, slide_ms=5_000,
-                              allowed_lateness_ms=1_000)
-    first = spark.createDataFrame([(100_000, "/a")], "ts_ms bigint, value string")
-    kind.process_batch(first, 0)
-    second = spark.createDataFrame([(2_000, "/late"), (100_500, "/b")], "ts_ms bigint, value string")
-    kind.process_batch(second, 1)
-    kind.close_all(spark)
-    assert [r["ts_ms"] for r in kind.late_rows(spark).collect()] == [2_000]
-    got = {(r["location"], r["views"]) for r in kind.results(spark, None).collect()}
-    assert ("/late", 1) not in got and ("/a", 1) in got and ("/b", 1) in got
-
-
 @pytest.mark.parametrize("per_pane", [1, 3])
 def test_approx_trending_meets_its_bounds(spark, odd, per_pane):
     from clicktrail.operators.approx import approx_trending
@@ -175,12 +153,3 @@ def test_approx_trending_meets_its_bounds(spark, odd, per_pane):
             (r["window_minutes"], r["window_end"]), 0) + 1
     for key in fifth:
         assert listed.get(key) == 5
-
-
-def test_empty_first_batch(spark, scratch):
-    kind = SlidingCountStream(f"{scratch}/empty", size_ms=10_000, slide_ms=5_000)
-    kind.process_batch(spark.createDataFrame([], "ts_ms bigint, value string"), 0)
-    kind.process_batch(spark.createDataFrame([(1_000, "/a")], "ts_ms bigint, value string"), 1)
-    kind.close_all(spark)
-    got = {(r["location"], r["views"]) for r in kind.results(spark, None).collect()}
-    assert got == {("/a", 1)}
