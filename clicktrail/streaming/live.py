@@ -6,7 +6,7 @@ message than its topic, partition, offset, timestamp, key and value.  A site sho
 them live with::
 
     topic = read_topic(spark, transport="kafka", servers=servers, starting="latest")
-    LiveDisplays(work).start(topic, schema)
+    LiveDisplays(work, live=True).start(topic, schema)
     spark.streams.awaitAnyTermination()
 
 ``starting`` is the position of a first run; later runs go on from the checkpoints.
