@@ -6,10 +6,14 @@ import time
 
 from pyspark.sql import functions as F
 
-from clicktrail.plans.messages import writer_schema
+from clicktrail.operators import windows as W
+from clicktrail.plans.messages import decode_event_messages, writer_schema
+from clicktrail.plans.streams import live_dashboard
 from clicktrail.sources.messages import read_topic
 from clicktrail.streaming.live import LiveDisplays
 
+from .helpers import rows_of
+
 
 def test_counts_fall_to_zero_while_no_messages_arrive(spark, sf0001, scratch):
     stored = spark.read.parquet(f"{sf0001}/event_messages.parquet")
@@ -31,3 +35,20 @@ def test_counts_fall_to_zero_while_no_messages_arrive(spark, sf0001, scratch):
             query.stop()
     assert visitors in counts and counts[-1] == 0
     assert spark.read.parquet(displays.locations).count() > 0
+
+
+def test_stored_topic_equals_batch(spark, sf0001):
+    got = live_dashboard(spark, sf0001).persist()
+    stored = spark.read.parquet(f"{sf0001}/event_messages.parquet")
+    keyed = stored.select(F.unix_millis("msg_ts").alias("ms"), F.col("key").cast("string").alias("visitor"))
+    active = W.active_users(keyed, visitor_col="visitor", ts_col="ms")
+    shown = got.where("display = 'active'").select("window_end", F.col("count").alias("active_users"))
+    last = shown.agg(F.max("window_end")).first()[0]
+    assert rows_of(shown.where(F.col("window_end") < F.lit(last))) == rows_of(active)
+    assert shown.where(F.col("window_end") == F.lit(last)).first()["active_users"] == 0
+    decoded = decode_event_messages(spark, sf0001).select("msg_id", "location").join(
+        stored.select("msg_id", "kafka_partition", "kafka_offset", F.unix_millis("msg_ts").alias("ms")), "msg_id")
+    assert (rows_of(got.where("display = 'top'").select("window_minutes", "window_end", "rank", "location", "count"))
+            == rows_of(W.trending(decoded, ts_col="ms")))
+    assert (rows_of(got.where("display = 'location'").select("partition", "offset", "location"))
+            == rows_of(decoded.where("location IS NOT NULL").select("kafka_partition", "kafka_offset", "location")))
