@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.json_lines import event_json
 from ..operators.lateness import late_rows
 from ..schema import EVENT_COLUMNS
 from ..session import new_work_folder
@@ -20,10 +19,10 @@ def writer_schema(spark: SparkSession, folder: str, schema_id: int = WRITER_SCHE
     return load_record_schema(read_table(spark, folder, "event_schemas"), schema_id)
 
 
-def decode_message_table(messages: DataFrame, schema) -> DataFrame:
-    """msg_id, key_text, the record fields and reject_reason for every message."""
+def decode_message_table(messages: DataFrame, schema, fields: list[str] | None = None) -> DataFrame:
+    """msg_id, key_text, the record ``fields`` (by default all) and reject_reason for every message."""
     keyed = messages.select("msg_id", key_text("key").alias("key_text"), "value")
-    return decode_messages(keyed, schema, passthrough=["msg_id", "key_text"])
+    return decode_messages(keyed, schema, passthrough=["msg_id", "key_text"], fields=fields)
 
 
 def decode_event_messages(spark, folder):
@@ -35,7 +34,7 @@ def decode_event_messages(spark, folder):
 
 def undecodable_messages(spark, folder):
     rows = decode_message_table(read_table(spark, folder, "event_messages"),
-                                writer_schema(spark, folder))
+                                writer_schema(spark, folder), fields=[])
     return rejects(rows)
 
 
@@ -63,7 +62,7 @@ def message_key_mismatch(spark, folder):
     """Decodable messages whose key names another visitor than the payload."""
     rows = decoded(decode_message_table(
         read_table(spark, folder, "event_messages").select("msg_id", "key", "value"),
-        writer_schema(spark, folder)))
+        writer_schema(spark, folder), fields=["partyId"]))
     return (rows.where(~F.col("key_text").eqNullSafe(F.col("partyId")))
             .select("msg_id", F.col("key_text").alias("key_party"),
                     F.col("partyId").alias("payload_party")))
@@ -71,16 +70,11 @@ def message_key_mismatch(spark, folder):
 
 def late_events_dropped(spark, folder, allowed_lateness_ms: int = 600_000):
     """Decodable messages too late for event-time windows."""
-    messages = read_table(spark, folder, "event_messages").select("msg_id", "msg_ts", "key", "value")
-    schema = writer_schema(spark, folder)
-    rows = decoded(decode_messages(messages.select("msg_id", "msg_ts", "value"), schema,
-                                   passthrough=["msg_id", "msg_ts"]))
-    late = late_rows(rows.select("msg_id", "msg_ts", "timestamp"), allowed_lateness_ms)
+    messages = read_table(spark, folder, "event_messages").select("msg_id", "msg_ts", "value")
+    times = decoded(decode_messages(messages, writer_schema(spark, folder), passthrough=["msg_id", "msg_ts"],
+                                    fields=["timestamp"]))
+    # The search for late rows reads the times twice; payloads are decoded once.
+    stored = f"{new_work_folder(spark, 'arrivals')}/times"
+    times.write.parquet(stored)
+    late = late_rows(spark.read.parquet(stored), allowed_lateness_ms)
     return late.select("msg_id", "msg_ts", "timestamp", "lateness_ms")
-
-
-def forward_lines_batch(spark, folder):
-    """Batch form of the forwarder: JSON lines of non-duplicate events."""
-    rows = decoded(decode_message_table(read_table(spark, folder, "event_messages"),
-                                        writer_schema(spark, folder)))
-    return rows.where(~F.col("detectedDuplicate")).select("msg_id", event_json().alias("line"))

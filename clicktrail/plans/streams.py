@@ -67,7 +67,7 @@ def live_locations_feed(spark, folder, work: str | None = None, trigger: dict |
     """The URL of every decodable event with one, appended as it arrives."""
     work = work or new_work_folder(spark, "live-locations")
     decoded = SM.decode_stream(_topic(spark, folder).withColumnRenamed("timestamp", "msg_ts"),
-                               writer_schema(spark, folder), keep=("msg_id", "msg_ts"))
+                               writer_schema(spark, folder), keep=("msg_id", "msg_ts"), fields=["location"])
     feed = (decoded.where(F.col("reject_reason").isNull() & F.col("location").isNotNull())
             .select("msg_id", "msg_ts", "location"))
     start(feed.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint",

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from ..functions.binary_records import decode_batches, encode_batches, field_plan
+from ..functions.binary_records import decode_batches, encode_batches
 from .record_schema import RecordSchema
 
 # Envelope of a stored message table (the file stand-in for a topic).
@@ -96,21 +96,26 @@ def key_text(key: Column | str = "key") -> Column:
 
 
 def decode_messages(messages: DataFrame, schema: RecordSchema, value_col: str = "value",
-                    passthrough: list[str] | None = None) -> DataFrame:
+                    passthrough: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Decode message values into record fields, keeping every message.
 
     Output: the pass-through columns, the record fields and
     ``reject_reason`` (null for a value that is exactly one valid datum).
     Only the pass-through columns and the value reach the Python helper.
+    Spark can't see which fields a later step drops, so a job that needs few
+    names them in ``fields``; values are checked as a whole all the same.
     """
+    fields = schema.names if fields is None else fields
+    types = {f.name: f.data_type for f in schema.fields}
     passthrough = passthrough if passthrough is not None else [
         c for c in messages.columns if c != value_col]
     narrow = messages.select(*passthrough, value_col)
     out_schema = T.StructType(
         [narrow.schema[c] for c in passthrough]
-        + [T.StructField(f.name, f.data_type, True) for f in schema.fields]
+        + [T.StructField(name, types[name], True) for name in fields]
         + [T.StructField("reject_reason", T.StringType(), True)])
-    fn = partial(decode_batches, value_col=value_col, schema=schema, passthrough=passthrough)
+    fn = partial(decode_batches, value_col=value_col, schema=schema, passthrough=passthrough,
+                 fields=fields)
     return narrow.mapInArrow(fn, out_schema)
 
 
@@ -131,8 +136,7 @@ def encode_records(df: DataFrame, schema: RecordSchema, passthrough: list[str] |
     narrow = df.select(*passthrough, *[F.col(f"`{n}`") for n in schema.names])
     out_schema = T.StructType([narrow.schema[c] for c in passthrough]
                               + [T.StructField(value_col, T.BinaryType(), True)])
-    fn = partial(encode_batches, plan=field_plan(schema), field_names=schema.names,
-                 passthrough=passthrough, value_col=value_col)
+    fn = partial(encode_batches, schema=schema, passthrough=passthrough, value_col=value_col)
     return narrow.mapInArrow(fn, out_schema)
 
 

@@ -36,7 +36,7 @@ def visitor_rows(messages: DataFrame) -> DataFrame:
 def decoded_locations(messages: DataFrame, schema: RecordSchema) -> DataFrame:
     """(partition, offset, broker_time, location) of every message that can be decoded."""
     stream = messages.withColumnRenamed("timestamp", "broker_time")
-    return (decode_stream(stream, schema, keep=("partition", "offset", "broker_time"))
+    return (decode_stream(stream, schema, keep=("partition", "offset", "broker_time"), fields=["location"])
             .where("reject_reason IS NULL").select("partition", "offset", "broker_time", "location"))
 
 

@@ -20,11 +20,12 @@ from ..sources.messages import decode_messages, key_text
 from ..sources.record_schema import RecordSchema
 
 
-def decode_stream(messages: DataFrame, schema: RecordSchema, keep=("msg_id",)) -> DataFrame:
-    """Decode a message stream: kept envelope columns, ``key_text``, the 28
-    fields and ``reject_reason``."""
+def decode_stream(messages: DataFrame, schema: RecordSchema, keep=("msg_id",),
+                  fields: list[str] | None = None) -> DataFrame:
+    """Decode a message stream: kept envelope columns, ``key_text``, the record's
+    ``fields`` (by default all 28) and ``reject_reason``."""
     staged = messages.select(*keep, key_text("key").alias("key_text"), "value")
-    return decode_messages(staged, schema, passthrough=[*keep, "key_text"])
+    return decode_messages(staged, schema, passthrough=[*keep, "key_text"], fields=fields)
 
 
 def write_decoded_batches(out_root: str) -> Callable[[DataFrame, int], None]:
