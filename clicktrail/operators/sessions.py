@@ -10,6 +10,8 @@ a final merge (``TakeOrderedAndProject``), never a full sort.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.times import format_epoch_millis
@@ -121,17 +123,36 @@ def format_result_lines(first: DataFrame) -> DataFrame:
     return first.select("position", line.alias("line"))
 
 
+class SessionOverview(NamedTuple):
+    """A session report, and one whole event of the log to show what its rows hold."""
+
+    report: DataFrame
+    sample: DataFrame
+
+
+def session_overview(events: DataFrame, n: int = 10, include_null: bool = False) -> SessionOverview:
+    """The session report with a sample event, which is read from the log's first file only."""
+    return SessionOverview(session_report(events, n, include_null), sample_event(events))
+
+
 def session_report(events: DataFrame, n: int = 10, include_null: bool = False,
                    session_col: str = "sessionId", ts_col: str = "timestamp",
                    loc_col: str = "location") -> DataFrame:
     """Total events, the busiest session, its count and its first ``n`` events.
 
     One row per reported event.  With no session to report, one row carries
-    the total and nulls elsewhere.  The total (one row) is joined to at most
-    ``n`` rows on a constant key, a bounded broadcast join.
+    the total and nulls elsewhere.  The total and the busiest session come from the
+    same counts, so the log is scanned twice: to count, and for the session's events.
+    The total (one row) is joined to at most ``n`` rows on a constant key, a bounded
+    broadcast join.
     """
-    total = count_events(events).withColumn("_k", F.lit(1))
-    top = busiest_session(events, include_null, session_col)
+    counts = session_counts(events, include_null=True, session_col=session_col)
+    total = counts.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("total_events")).withColumn("_k", F.lit(1))
+    # A filter before the choice would make the two uses of the counts differ.
+    first_choice = [] if include_null else [F.col("session_id").isNull()]
+    top = counts.orderBy(*first_choice, *_by_count_then_id()).limit(1)
+    if not include_null:
+        top = top.where(F.col("session_id").isNotNull())
     order = _event_order(ts_col, loc_col)
     members = events.join(F.broadcast(top), F.col(session_col).eqNullSafe(F.col("session_id")),
                           "inner")

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.times import format_epoch_millis
 from ..operators import approx, reports, sessions, windows
+from ..operators.remapping import remap_events
+from ..session import new_work_folder
 from ..sources.event_files import scan_event_files
-from ..sources.tables import read_event_log, table_path
+from ..sources.tables import read_event_log, read_table, table_path
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,15 +74,31 @@ def format_result_lines(spark, folder):
     return sessions.format_result_lines(sessions.first_events(_events(spark, folder)))
 
 
+def session_overview(spark, folder, include_null: bool = False) -> sessions.SessionOverview:
+    """The session report over event files landed in the folder, and a sample event."""
+    events = scan_event_files(spark, table_path(folder, "event_log"))
+    return sessions.session_overview(events, include_null=include_null)
+
+
 def session_report(spark, folder):
     """The session report over event files landed in the folder."""
-    events = scan_event_files(spark, table_path(folder, "event_log"))
-    return sessions.session_report(events)
+    return session_overview(spark, folder).report
 
 
 def session_report_with_null(spark, folder):
-    events = scan_event_files(spark, table_path(folder, "event_log"))
-    return sessions.session_report(events, include_null=True)
+    """The session report in which events without a session count as one more session."""
+    return session_overview(spark, folder, include_null=True).report
+
+
+def remap_event_log(spark, folder, out: str | None = None):
+    """The event log brought up to the current page and user-agent rules, as a new table at ``out``.
+
+    The landed files stay as they are.
+    """
+    out = out or f"{new_work_folder(spark, 'remapped')}/events"
+    remap_events(_events(spark, folder), read_table(spark, folder, "ua_rules"),
+                 read_table(spark, folder, "page_rules")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def format_event_time(spark, folder):

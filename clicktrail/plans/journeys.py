@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import journeys, related
+from ..operators import journeys, reading, related
 from ..sources.event_files import scan_event_files
 from ..sources.tables import read_event_log, table_path
 
@@ -37,3 +37,8 @@ def referer_sources(spark: SparkSession, folder: str) -> DataFrame:
 def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     """For each documented class the ten others most often read in the same sessions."""
     return related.related_pages(read_event_log(spark, folder))
+
+
+def reading_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views, exits and median reading time of each documented class."""
+    return reading.reading_times(read_event_log(spark, folder))

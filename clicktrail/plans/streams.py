@@ -11,6 +11,7 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -22,12 +23,13 @@ from ..operators.user_agents import load_ua_rules
 from ..schema import EVENT_COLUMNS, event_struct
 from ..session import new_work_folder
 from ..sources.event_files import AVRO_FORMAT, conform_events
-from ..sources.messages import encode_messages, read_topic
+from ..sources.messages import decode_messages, decoded, encode_messages, read_topic
 from ..sources.tables import read_table
 from .ingest import HIT_SCHEMA, accepted, map_flagged_hits, rejected
 from .messages import writer_schema
 from ..streaming.daily_table import DailyEventTable
 from ..streaming.live import LIVE_LATENESS_MS, LiveDisplays, location_rows, visitor_rows
+from ..streaming.session_table import SessionTable
 from ..streaming.runner import CATCH_UP, read_back, read_table_stream, start
 from ..streaming import flags as SF
 from ..streaming import messages as SM
@@ -54,8 +56,8 @@ def event_topic_source(spark, folder, work: str | None = None):
 def decode_messages_stream(spark, folder, work: str | None = None):
     """Messages decoded as they arrive; rejects go to their own table."""
     work = work or new_work_folder(spark, "decode-stream")
-    decoded = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
-    start(decoded.writeStream.foreachBatch(SM.write_decoded_batches(work)), f"{work}/checkpoint")
+    rows = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
+    start(rows.writeStream.foreachBatch(SM.write_decoded_batches(work)), f"{work}/checkpoint")
     out_schema = T.StructType([T.StructField("msg_id", T.LongType()),
                                T.StructField("key_text", T.StringType())]
                               + list(event_struct().fields))
@@ -66,9 +68,9 @@ def decode_messages_stream(spark, folder, work: str | None = None):
 def live_locations_feed(spark, folder, work: str | None = None, trigger: dict | None = None):
     """The URL of every decodable event with one, appended as it arrives."""
     work = work or new_work_folder(spark, "live-locations")
-    decoded = SM.decode_stream(_topic(spark, folder).withColumnRenamed("timestamp", "msg_ts"),
-                               writer_schema(spark, folder), keep=("msg_id", "msg_ts"), fields=["location"])
-    feed = (decoded.where(F.col("reject_reason").isNull() & F.col("location").isNotNull())
+    rows = SM.decode_stream(_topic(spark, folder).withColumnRenamed("timestamp", "msg_ts"),
+                            writer_schema(spark, folder), keep=("msg_id", "msg_ts"), fields=["location"])
+    feed = (rows.where(F.col("reject_reason").isNull() & F.col("location").isNotNull())
             .select("msg_id", "msg_ts", "location"))
     start(feed.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint",
           trigger)
@@ -95,8 +97,8 @@ def land_event_files(spark, folder, work: str | None = None, trigger: dict | Non
     files roll every minute.
     """
     work = work or new_work_folder(spark, "land")
-    decoded = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
-    start(decoded.writeStream.foreachBatch(SM.land_batches(f"{work}/working", f"{work}/published")),
+    rows = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
+    start(rows.writeStream.foreachBatch(SM.land_batches(f"{work}/working", f"{work}/published")),
           f"{work}/checkpoint", trigger)
     try:
         return conform_events(spark.read.format(AVRO_FORMAT).load(f"{work}/published"))
@@ -201,6 +203,26 @@ def daily_event_table(spark, folder, work: str | None = None):
     return table.read(spark)
 
 
+def session_table(spark, folder, work: str | None = None):
+    """Landed event files loaded into a lasting table of sessions."""
+    table = SessionTable(work or new_work_folder(spark, "sessions"))
+    table.load(spark, f"{folder}/event_log*.parquet")
+    return table.read_sessions(spark)
+
+
+def restore_missed_events(table: DailyEventTable, messages: DataFrame, schema) -> None:
+    """Add the events of the topic's ``messages`` that the table lacks.
+
+    After an outage of the landing job, the messages are those that
+    :func:`clicktrail.sources.messages.read_topic_period` reads for the outage.
+    Undecodable ones are skipped.
+    """
+    events = decoded(decode_messages(messages.select("value"), schema, passthrough=[]))
+    stored = f"{new_work_folder(messages.sparkSession, 'missed')}/events"
+    events.write.parquet(stored)  # adding reads them twice; they are decoded once
+    table.restore(messages.sparkSession.read.schema(event_struct()).parquet(stored))
+
+
 def _hits_stream(spark, folder) -> DataFrame:
     return read_table_stream(spark, folder, "hits", HIT_SCHEMA)
 
@@ -301,23 +323,27 @@ def publish_ingested_hits(spark, folder, work: str | None = None):
 
 class EventRecorder(SM.EventHandler):
     """Example handler: writes each event's message ID and visitor as JSON
-    lines to one file per partition and epoch in a folder visible to every
-    executor (a POSIX path)."""
+    lines to one file per partition and epoch.
+
+    The folder is an absolute path that every executor sees, or a URI whose file
+    system Arrow can write to (``file:``, ``hdfs:``, ``s3:``, ``gs:``); others raise.
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
         self.out = None
 
     def setup(self, partition_id, epoch_id):
-        import os
-        path = self.folder[len("file:"):] if self.folder.startswith("file:") else self.folder
-        os.makedirs(path, exist_ok=True)
-        self.out = open(f"{path}/part-{epoch_id:06d}-{partition_id:05d}.json", "w",
-                        encoding="utf-8")
+        from pyarrow.fs import FileSystem
+        # Hadoop writes file:/path, Arrow reads file:///path.
+        files, path = FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", self.folder))
+        files.create_dir(path, recursive=True)
+        self.out = files.open_output_stream(f"{path}/part-{epoch_id:06d}-{partition_id:05d}.json")
 
     def handle(self, event):
         import json
-        self.out.write(json.dumps({"msg_id": event["msg_id"], "party_id": event["partyId"]}) + "\n")
+        line = json.dumps({"msg_id": event["msg_id"], "party_id": event["partyId"]})
+        self.out.write(f"{line}\n".encode())
 
     def shutdown(self, error):
         if self.out is not None:
@@ -327,8 +353,8 @@ class EventRecorder(SM.EventHandler):
 def foreach_event_handler(spark, folder, work: str | None = None):
     """Run a user handler (here :class:`EventRecorder`) on every decoded event."""
     work = work or new_work_folder(spark, "handler")
-    decoded = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
-    events = decoded.where(F.col("reject_reason").isNull()).select("msg_id", *EVENT_COLUMNS)
+    rows = SM.decode_stream(_topic(spark, folder), writer_schema(spark, folder))
+    events = rows.where(F.col("reject_reason").isNull()).select("msg_id", *EVENT_COLUMNS)
     out = f"{work}/handled"
     start(SM.foreach_event(events, lambda: EventRecorder(out)), f"{work}/checkpoint")
     schema = T.StructType([T.StructField("msg_id", T.LongType()),

@@ -10,6 +10,7 @@ where no broker is available.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -51,20 +52,22 @@ def number_messages(messages: DataFrame) -> DataFrame:
 def read_topic(spark: SparkSession, topic: str = DEFAULT_TOPIC, transport: str = "files",
                servers: str | None = None, path: str | None = None,
                starting: str = "earliest", start_time=None, file_glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the event topic as a stream of raw messages.
 
     ``starting`` is ``earliest`` (everything not yet processed by the
-    checkpoint) or ``latest`` (only messages that arrive after launch).  For
-    the file stand-in, ``latest`` keeps messages whose timestamp is at or
-    after ``start_time``.  Positions already saved in a checkpoint always
-    take precedence, as with Kafka.
+    checkpoint) or ``latest`` (only messages that arrive after launch).  With
+    ``start_time``, Kafka starts at the first messages of that time or later; the file
+    stand-in needs it for ``latest``.  Positions already saved in a checkpoint always
+    take precedence.  ``max_offsets_per_trigger`` and ``max_files_per_trigger`` bound
+    each micro-batch, so that a long backlog is read in many small steps.
     """
     if transport == "kafka":
         if not servers:
             raise ValueError("the kafka transport needs bootstrap servers")
         return number_messages(spark.readStream.format("kafka")
-                               .options(**kafka_source_options(topic, servers, starting)).load())
+                               .options(**kafka_source_options(topic, servers, starting, start_time,
+                                                               max_offsets_per_trigger)).load())
     if transport != "files":
         raise ValueError(f"unknown transport {transport!r}")
     if not path:
@@ -80,9 +83,39 @@ def read_topic(spark: SparkSession, topic: str = DEFAULT_TOPIC, transport: str =
     return stream
 
 
-def kafka_source_options(topic: str, servers: str, starting: str = "earliest") -> dict[str, str]:
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting, "failOnDataLoss": "true"}
+def _millis(time: datetime) -> str:
+    """Epoch milliseconds; a time without a zone is UTC."""
+    return str(round((time if time.tzinfo else time.replace(tzinfo=timezone.utc)).timestamp() * 1000))
+
+
+def kafka_source_options(topic: str, servers: str, starting: str = "earliest", start_time: datetime | None = None,
+                         max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic,
+               "startingOffsets": starting, "failOnDataLoss": "true"}
+    if start_time is not None:  # partitions without messages since then start at their end
+        options |= {"startingTimestamp": _millis(start_time), "startingOffsetsByTimestampStrategy": "latest"}
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
+def kafka_period_options(topic: str, servers: str, start: datetime, end: datetime) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingTimestamp": _millis(start),
+            "endingTimestamp": _millis(end), "startingOffsetsByTimestampStrategy": "latest"}
+
+
+def read_topic_period(spark: SparkSession, start: datetime, end: datetime, topic: str = DEFAULT_TOPIC,
+                      transport: str = "files", servers: str | None = None, path: str | None = None) -> DataFrame:
+    """The topic's messages with a timestamp from ``start`` to before ``end``, as a batch."""
+    if transport == "kafka":
+        messages = number_messages(spark.read.format("kafka")
+                                   .options(**kafka_period_options(topic, servers, start, end)).load())
+    elif transport == "files":
+        messages = as_envelope(spark.read.schema(MESSAGE_TABLE_SCHEMA).parquet(path)).where(F.col("topic") == topic)
+    else:
+        raise ValueError(f"unknown transport {transport!r}")
+    since, until = (F.timestamp_millis(F.lit(int(_millis(t)))) for t in (start, end))
+    return messages.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))
 
 
 def kafka_sink_options(topic: str, servers: str) -> dict[str, str]:

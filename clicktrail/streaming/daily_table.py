@@ -40,18 +40,27 @@ class DailyEventTable:
             return spark.createDataFrame([], schema)
 
     def add(self, landed: DataFrame, load: int) -> None:
-        """Add the rows of ``landed`` that earlier loads didn't bring."""
+        """Add the rows of ``landed`` that no other load brought."""
         dated = landed.select(*EVENT_COLUMNS, utc_day("timestamp").alias("event_day"))
         days = [r["event_day"] for r in dated.select("event_day").distinct().collect()]
         if not days:
             return
-        earlier = self._stored(landed.sparkSession).where(F.col("event_day").isin(days) & (F.col("load") < load))
-        new = (earlier.unionByName(dated.withColumn("load", F.lit(load).cast("bigint")))
-               .groupBy("event_day", *EVENT_COLUMNS).agg(F.min("load").alias("load"))
-               .where(F.col("load") == load))
+        others = self._stored(landed.sparkSession).where(F.col("event_day").isin(days) & (F.col("load") != load))
+        new = (others.unionByName(dated.withColumn("load", F.lit(load).cast("bigint")))
+               .groupBy("event_day", *EVENT_COLUMNS).agg(F.every(F.col("load") == load).alias("new"))
+               .where("new").drop("new").withColumn("load", F.lit(load).cast("bigint")))
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_day", "load").parquet(self.events))
 
+    def restore(self, missed: DataFrame) -> None:
+        """Add events that reached the table by no file, leaving out those it holds.
+
+        Such loads are numbered downwards from -1, apart from those of files.  A
+        restore that was stopped and is run again adds what is still missing.
+        """
+        last = self._stored(missed.sparkSession).agg(F.min("load")).first()[0]
+        self.add(missed, min(last or 0, 0) - 1)
+
     def load(self, spark: SparkSession, files: str, files_per_load: int | None = None) -> None:
         """Load the Parquet event files matching ``files`` that are not loaded yet."""
         reader = spark.readStream.schema(event_struct()).option("maxFileAge", ANY_AGE)
