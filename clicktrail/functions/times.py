@@ -47,11 +47,6 @@ def millis_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
-def timestamp_to_millis(ts: Column | str) -> Column:
-    """A TIMESTAMP as epoch milliseconds, truncating sub-millisecond digits."""
-    return F.unix_millis(_col(ts))
-
-
 # Report time formats: the default, and the long form with weekday and zone.
 REPORT_PATTERN = "yyyy-MM-dd HH:mm:ss"
 LONG_PATTERN = "EEE MMM dd HH:mm:ss 'UTC' yyyy"
@@ -65,5 +60,5 @@ def utc_wall_clock(ms: Column | str) -> Column:
 
 def format_epoch_millis_as(ms: Column | str, pattern: str = LONG_PATTERN) -> Column:
     """Render epoch milliseconds in UTC with a datetime pattern, whatever the
-    session time zone; ``LONG_PATTERN`` gives ``Sun Nov 02 11:13:33 UTC 2014``."""
+    session time zone; ``LONG_PATTERN`` gives ``Tue Mar 05 09:23:09 UTC 2024``."""
     return F.date_format(utc_wall_clock(ms), pattern)

@@ -10,19 +10,10 @@ generated code, with no join and no Python.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, functions as F
 
 
-@dataclass(frozen=True)
-class Rule:
-    """One rule: a pattern plus, per output field, a literal or a column."""
-
-    pattern: str
-    outputs: dict[str, Column] = field(default_factory=dict)
-
-
 def whole_match(pattern: str) -> str:
     """Make ``pattern`` match the whole text only, like Java's ``matches()``.
 

@@ -38,11 +38,6 @@ HIT_SCHEMA = T.StructType([
 ])
 
 
-def conform_hits(df: DataFrame) -> DataFrame:
-    """Raw hits with the declared hit schema (names and types)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HIT_SCHEMA.fields])
-
-
 def read_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Raw hits of a data folder, read with the declared hit schema."""
     return spark.read.schema(HIT_SCHEMA).parquet(f"{folder.rstrip('/')}/hits.parquet")

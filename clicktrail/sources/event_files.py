@@ -43,15 +43,6 @@ def scan_event_files(spark: SparkSession, path: str, fmt: str | None = None) ->
     return conform_events(reader.load(path))
 
 
-def write_events(events: DataFrame, path: str, fmt: str = "avro", mode: str = "overwrite",
-                 max_records_per_file: int | None = None) -> None:
-    """Write events as record files of the 28 fields."""
-    w = events.select(*EVENT_COLUMNS).write.mode(mode).format(file_format(fmt))
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", max_records_per_file)
-    w.save(path)
-
-
 def load_record_schema(event_schemas: DataFrame, schema_id: int) -> RecordSchema:
     """The record schema with ``schema_id`` from a schema table."""
     rows = collect_config(event_schemas.where(F.col("schema_id") == schema_id)

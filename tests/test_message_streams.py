@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.plans import messages
 from clicktrail.plans.ingest import HIT_SCHEMA, ingest_hits
-from clicktrail.plans.streams import ingest_batches
+from clicktrail.plans.streams import foreach_event_handler, ingest_batches
 from clicktrail.operators.pages import load_page_rules
 from clicktrail.operators.user_agents import load_ua_rules
 from clicktrail.schema import EVENT_COLUMNS
@@ -84,3 +84,8 @@ def test_ingest_and_publish_over_batches_equals_batch_ingest(spark, sf0001, scra
     back = decoded(decode_messages(published, schema, passthrough=["hit_id"])).select(
         "hit_id", *EVENT_COLUMNS)
     assert _same(back, ingest_hits(spark, sf0001))
+
+
+def test_handler_sees_every_decodable_event(spark, odd):
+    got = foreach_event_handler(spark, odd)
+    assert _same(got, messages.decode_event_messages(spark, odd).select("msg_id", F.col("partyId").alias("party_id")))

@@ -43,6 +43,26 @@ def test_report_rows(spark):
     assert report[0]["timestamp"] == 1 and report[0]["session_events"] == 12
 
 
+def test_overview_has_a_whole_sample_event(spark):
+    events = log(spark)
+    overview = sessions.session_overview(events)
+    assert overview.report.count() == 10
+    (sample,) = overview.sample.collect()
+    assert sample in events.collect()
+
+
+def test_log_without_sessions_still_has_a_total(spark):
+    (row,) = sessions.session_report(log(spark).where("sessionId IS NULL")).collect()
+    assert row["total_events"] == 13 and row["session_id"] is None and row["position"] is None
+
+
+def test_events_of_one_session(spark):
+    events = log(spark)
+    assert sorted(r["timestamp"] for r in sessions.filter_session(events, "s2").collect()) == list(range(100, 112))
+    assert sessions.filter_session(events, None).count() == 13
+    assert sessions.filter_session(events, "S2").count() == 0
+
+
 def test_empty_log(spark):
     empty = spark.createDataFrame([], SCHEMA)
     report = sessions.session_report(empty).collect()
@@ -63,12 +83,12 @@ def test_time_text_ignores_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        df = spark.createDataFrame([(1414926813382,), (-1,)], "ms bigint")
+        df = spark.createDataFrame([(1709630589750,), (-1,)], "ms bigint")
         rows = df.select(format_epoch_millis("ms").alias("a"),
                          format_epoch_millis_as("ms", REPORT_PATTERN).alias("b"),
                          format_epoch_millis_as("ms").alias("c")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [tuple(r) for r in rows] == [
-        ("2014-11-02 11:13:33", "2014-11-02 11:13:33", "Sun Nov 02 11:13:33 UTC 2014"),
+        ("2024-03-05 09:23:09", "2024-03-05 09:23:09", "Tue Mar 05 09:23:09 UTC 2024"),
         ("1969-12-31 23:59:59", "1969-12-31 23:59:59", "Wed Dec 31 23:59:59 UTC 1969")]
