@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -23,7 +24,8 @@ from ..operators.user_agents import load_ua_rules
 from ..schema import EVENT_COLUMNS, event_struct
 from ..session import new_work_folder
 from ..sources.event_files import AVRO_FORMAT, conform_events
-from ..sources.messages import decode_messages, decoded, encode_messages, read_topic
+from ..sources.messages import (
+    DEFAULT_TOPIC, decode_messages, decoded, encode_messages, publish_messages, read_topic)
 from ..sources.tables import read_table
 from .ingest import HIT_SCHEMA, accepted, map_flagged_hits, rejected
 from .messages import writer_schema
@@ -249,13 +251,16 @@ def flag_first_in_session_stream(spark, folder, gap_ms: int = SF.DEFAULT_GAP_MS,
                         "sessions-stream", work)
 
 
-def ingest_batches(work: str, ua_rules: list, page_rules: list, schema):
+def ingest_batches(work: str, ua_rules: list, page_rules: list, schema,
+                   publish: Callable[[DataFrame], None] | None = None):
     """foreachBatch function: ingest each batch of raw hits and publish it.
 
     Flags must see earlier batches: the group keys and sessions already seen
     are kept as tables (one folder per batch), so a hit repeats its group,
     or fails to open its session, when an earlier batch saw them.  Accepted
-    events are published as keyed messages, rejects quarantined.
+    events are stored as keyed messages with their hit ID and given to ``publish``
+    as the last step, rejects are quarantined.  A batch that fails while publishing
+    is published again.
     """
     def seen_before(spark, part, batch_id, schema_):
         try:
@@ -303,17 +308,25 @@ def ingest_batches(work: str, ua_rules: list, page_rules: list, schema):
             (batch.where(F.col("session_id").isNotNull()).select("session_id").distinct()
              .join(old_sessions, "session_id", "left_anti")
              .write.mode("overwrite").parquet(f"{work}/state/sessions/batch_id={batch_id}"))
+            if publish is not None:
+                publish(spark.read.parquet(f"{work}/messages/batch_id={batch_id}"))
         finally:
             batch.unpersist()
     return write
 
 
-def publish_ingested_hits(spark, folder, work: str | None = None):
-    """Raw hits read as a stream, ingested and published as keyed messages."""
+def publish_ingested_hits(spark, folder, work: str | None = None, topic: str = DEFAULT_TOPIC,
+                          transport: str = "files", servers: str | None = None):
+    """Raw hits read as a stream, ingested and published to the topic as keyed messages.
+
+    Returns the messages with the hits that they come from.  With files as transport,
+    the topic is the folder ``topic`` in ``work``.
+    """
     work = work or new_work_folder(spark, "publish-hits")
+    publish = partial(publish_messages, topic=topic, transport=transport, servers=servers, path=f"{work}/topic")
     fn = ingest_batches(work, load_ua_rules(read_table(spark, folder, "ua_rules")),
                         load_page_rules(read_table(spark, folder, "page_rules")),
-                        writer_schema(spark, folder))
+                        writer_schema(spark, folder), publish)
     start(_hits_stream(spark, folder).writeStream.foreachBatch(fn), f"{work}/checkpoint")
     schema = T.StructType([T.StructField("hit_id", T.LongType()),
                            T.StructField("key", T.BinaryType()),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.plans import messages
 from clicktrail.plans.ingest import HIT_SCHEMA, ingest_hits
-from clicktrail.plans.streams import foreach_event_handler, ingest_batches
+from clicktrail.plans.streams import foreach_event_handler, ingest_batches, publish_ingested_hits
 from clicktrail.operators.pages import load_page_rules
 from clicktrail.operators.user_agents import load_ua_rules
 from clicktrail.schema import EVENT_COLUMNS
@@ -89,3 +89,11 @@ def test_ingest_and_publish_over_batches_equals_batch_ingest(spark, sf0001, scra
 def test_handler_sees_every_decodable_event(spark, odd):
     got = foreach_event_handler(spark, odd)
     assert _same(got, messages.decode_event_messages(spark, odd).select("msg_id", F.col("partyId").alias("party_id")))
+
+
+def test_ingested_hits_reach_the_topic_once(spark, sf0001, scratch):
+    for _ in range(2):  # the second run finds nothing new
+        published = publish_ingested_hits(spark, sf0001, work=scratch)
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert _same(topic.select("key", "value"), published.select("key", "value"))
+    assert topic.select("msg_id").distinct().count() == topic.count() == ingest_hits(spark, sf0001).count()
