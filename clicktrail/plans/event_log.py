@@ -6,10 +6,13 @@ record) and returns the lazy result DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.times import format_epoch_millis
 from ..operators import approx, reports, sessions, windows
+from ..operators.pseudonyms import hide_identities
 from ..operators.remapping import remap_events
 from ..session import new_work_folder
 from ..sources.event_files import scan_event_files
@@ -101,6 +104,17 @@ def remap_event_log(spark, folder, out: str | None = None):
     return spark.read.parquet(out)
 
 
+def shareable_event_log(spark, folder, secret: bytes | None = None, out: str | None = None):
+    """A copy of the event log without visitors' identities, written as a new table at ``out``.
+
+    Copies that are to be joined with each other need the same ``secret``; without
+    one, a random secret is used once.
+    """
+    out = out or f"{new_work_folder(spark, 'shareable')}/events"
+    hide_identities(_events(spark, folder), secret or secrets.token_bytes(32)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def format_event_time(spark, folder):
     return _events(spark, folder).select(
         "timestamp", format_epoch_millis("timestamp").alias("event_time"))
