@@ -3,29 +3,32 @@
 Small and large sets are joined in different ways.  Two small sets are similar
 exactly if they share a subset of the size that their sizes call for, so all
 such subsets of a small set are enumerated and matched.  Large sets have too
-many subsets; they are found through inverted lists of some of their shingles
-and compared exactly.  The boundary lies where both ways cost least.
+many subsets; they are found through parts that they share, and compared exactly.
+The boundary lies where both ways cost least.
 
-The inverted lists hold the shingles with the smallest hashes of each set, more
-of them than a similar set can miss, so that similar sets share several.  A
-document that only quotes a popular passage shares too few to go on.
+A large set is dealt into more parts, by the hashes of its shingles, than there can
+be shingles that only one of two similar sets holds.  So at least one part is the
+same in both.  A part holds several shingles, which unrelated texts hardly ever have
+in common, however many texts there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .graph import broadcast_if_small, connected_components, join_to_least, stored
 from .text_hashing import mix64, shingle_sets
 
 _ENUMERABLE = 24
+_WAYS = 12
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 400_000
 
@@ -40,13 +43,55 @@ def _shared(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _spare(size: int, percent: int) -> int:
-    """How many listed shingles two similar sets share at least, the smaller one being of ``size``."""
-    return 1 + (100 - percent) * size // 200
+def _differing(total: int, percent: int) -> int:
+    """The most elements that only one of two similar sets holds, which have ``total`` together."""
+    return (100 - percent) * total // (100 + percent)
 
 
-def _listed(size: int, percent: int) -> int:
-    return size - _least_size(size, percent) + _spare(size, percent)
+@lru_cache(maxsize=100_000)
+def _partitions(size: int, percent: int) -> list[tuple[int, int]]:
+    """(parts, how many of them may be left out) of the ways to deal out a set.
+
+    Sizes are divided into classes.  Two sets meet in the class of the larger one, so a
+    set is dealt out for each class that holds its own size or a larger similar set's.
+    """
+    found, first, largest = [], 1, 100 * size // percent
+    while first <= largest:
+        last = max(first, first * 3 // 2)
+        if last >= size:
+            differing = _differing(2 * last, percent)
+            parts = differing + 2 + differing // 8
+            found.append((parts, parts - 1 - _differing(size + min(last, largest), percent)))
+        first = last + 1
+    return found
+
+
+def part_keys(members: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of a set's parts, of which any similar set has at least one.
+
+    Parts of fewer than two shingles are left out, as popular phrases would be among
+    them, and then the last parts, as long as another common part is certain.  If the
+    first are too many, the set is also dealt out in a further way, and so are the sets
+    similar to it that have the same trouble.
+    """
+    keys = []
+    for parts, spare in _partitions(len(members), percent):
+        for way in range(_WAYS):
+            dealt = mix64(members + np.uint64(way)) if way else members
+            part = (dealt % np.uint64(parts)).astype(np.int64)
+            kept = np.bincount(part, minlength=parts) > 1
+            more = spare - np.count_nonzero(~kept)
+            if more > 0:
+                kept[-more:] = False
+            # Doubles add halves of the hashes exactly.
+            low = np.bincount(part, dealt & np.uint64(0xFFFFFFFF), parts)[kept].astype(np.uint64)
+            high = np.bincount(part, dealt >> np.uint64(32), parts)[kept].astype(np.uint64)
+            keys.append(mix64(low + (high << np.uint64(32)) + np.uint64(parts)))
+            if more >= 0:
+                break
+        else:
+            keys.append(np.array([parts], np.uint64))
+    return np.concatenate(keys)
 
 
 def _partners(size: int, percent: int) -> Iterator[tuple[int, int]]:
@@ -61,17 +106,17 @@ def _subset_count(size: int, percent: int) -> int:
     return sum(comb(size, shared) for _, shared in _partners(size, percent))
 
 
-def choose_boundary(sizes: dict[int, int], list_length: float, percent: int) -> int:
+def choose_boundary(sizes: dict[int, int], percent: int) -> int:
     """The largest set size to enumerate, by the rows that either way handles.
 
     ``sizes`` counts the sets of each enumerable size.  A set beyond the boundary
-    costs its listed shingles times the length of their lists, and its shipment;
-    so does one that is close enough below to be similar to one beyond.
+    costs its parts and its shipment; so does one that is close enough below to be
+    similar to one beyond.
     """
     def cost(boundary: int) -> float:
         near = _least_size(boundary + 1, percent)
         return sum(count * ((_subset_count(n, percent) if n <= boundary else 0)
-                            + (_listed(n, percent) * list_length + n if n >= near else 0))
+                            + (sum(parts - spare for parts, spare in _partitions(n, percent)) + n if n >= near else 0))
                    for n, count in sizes.items())
     return min(range(1, _ENUMERABLE + 1), key=cost)
 
@@ -91,58 +136,63 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values).view(np.int64)
 
 
-def _document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, row_key, n, set_id (a hash of the set), listed shingles, and small sets' members."""
-    lists = pa.list_(pa.int64())
-
+def _document_sets(docs: DataFrame, width: int) -> DataFrame:
+    """doc_id, row_key, n and set_id (a hash of the set) of each document."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, listed, small = [], [], [], []
+            sizes, ids = [], []
             for shingles in shingle_sets(batch.column(2), width):
-                n = len(shingles)
-                sizes.append(n)
-                total = mix64(shingles.sum(dtype=np.uint64, keepdims=True) + np.uint64(n)) if n else None
-                ids.append(int(_signed(total)[0]) if n else None)
-                listed.append(_signed(shingles[:_listed(n, percent)]))
-                small.append(_signed(shingles) if n <= _ENUMERABLE else None)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(listed, lists), pa.array(small, lists)],
-                ["doc_id", "row_key", "n", "set_id", "listed", "members"])
-
-    return docs.mapInArrow(
-        build, "doc_id long, row_key long, n long, set_id long, listed array<long>, members array<long>")
-
-
-def _small_links(small: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets that share a subset of the size they need."""
-    def enumerate_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                sizes.append(len(shingles))
+                ids.append(_set_id(shingles))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
+                                             ["doc_id", "row_key", "n", "set_id"])
+
+    return docs.mapInArrow(build, "doc_id long, row_key long, n long, set_id long")
+
+
+def _set_id(shingles: np.ndarray) -> int | None:
+    if not len(shingles):
+        return None
+    return int(_signed(mix64(shingles.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))))[0])
+
+
+def _meetings(docs: DataFrame, width: int, percent: int, boundary: int) -> DataFrame:
+    """Pairs (a, b, similar) that chain together all similar sets.
+
+    Sets of up to ``boundary`` that meet are similar, larger ones may be.
+    """
+    near = _least_size(boundary + 1, percent)
+
+    def table_of(rows: list[tuple[int, np.ndarray, bool]]) -> pa.RecordBatch:
+        lengths = [len(keys) for _, keys, _ in rows]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.array([name for name, _, _ in rows], np.int64), lengths)),
+             pa.array(_signed(np.concatenate([keys for _, keys, _ in rows]))),
+             pa.array(np.repeat([similar for _, _, similar in rows], lengths))], ["set_id", "key", "similar"])
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, members in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                keys = _signed(_subset_keys(np.array(members.as_py(), np.int64).view(np.uint64), percent))
-                if len(keys):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), name)), pa.array(keys)],
-                                                     ["set_id", "key"])
-
-    keys = small.select("set_id", "members").mapInArrow(enumerate_subsets, "set_id long, key long")
-    return join_to_least(stored(keys), "key", "set_id").where("rows > 1").select(
-        F.col("set_id").alias("a"), F.col("least").alias("b"))
-
-
-def _candidates(large: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that chain together all sets of which some may be similar."""
-    postings = large.select("set_id", "n", F.explode("listed").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    found = postings.join(shared, "shingle")
-    # Similar sets share at least ``spare`` listed shingles.  So a set needs that
-    # many shared ones, and all but its most frequent spare - 1 suffice to meet.
-    spare = F.expr(f"1 + {100 - percent} * (({percent} * n + 99) div 100) div 200").cast("int")
-    rare = (found.groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("by"))
-            .where(F.size("by") >= spare)
-            .select("set_id", F.explode(F.slice("by", F.lit(1), F.size("by") - spare + 1)).alias("one")))
-    rare = stored(rare.select("set_id", F.col("one.shingle").alias("shingle")))
-    met = join_to_least(rare, "shingle", "set_id")
-    return met.where("rows > 1").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
+            rows, held, seen = [], 0, set()
+            for shingles in shingle_sets(batch.column(2), width):
+                name = _set_id(shingles)
+                if name is None or name in seen:
+                    continue
+                seen.add(name)
+                if len(shingles) <= boundary:
+                    rows.append((name, _subset_keys(shingles, percent), True))
+                    held += len(rows[-1][1])
+                if len(shingles) >= near:
+                    rows.append((name, part_keys(shingles, percent), False))
+                    held += len(rows[-1][1])
+                if held > 500_000:
+                    yield table_of(rows)
+                    rows, held = [], 0
+            if held:
+                yield table_of(rows)
+
+    keys = docs.mapInArrow(keys_of, "set_id long, key long, similar boolean")
+    least = F.min("set_id").over(Window.partitionBy("key", "similar"))
+    return keys.select(F.col("set_id").alias("a"), least.alias("b"), "similar").where("a != b").distinct()
 
 
 def _overlaps(rows: np.ndarray, elements: np.ndarray, count: int) -> np.ndarray:
@@ -185,31 +235,11 @@ def _spread_links(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return ids[several], reached[several]
 
 
-def _common(sets: list[np.ndarray]) -> np.ndarray:
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    return _overlaps(rows, np.concatenate(sets), len(sets)).astype(np.int64)
-
-
-def screen_block(ids: np.ndarray, sizes: np.ndarray, listed: list[np.ndarray], percent: int
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the sets that can be similar by their listed shingles.
-
-    Up to where the shorter of two lists ends, both are complete, so that what
-    they don't share there must not exceed all that similar sets may not share.
-    """
-    ends = np.array([s[-1] for s in listed])
-    known = np.array([np.searchsorted(s, ends, "right") for s in listed])
-    differing = known + known.T - 2 * _common(listed)
-    total = sizes[:, None] + sizes
-    allowed = total - 2 * -(-percent * total // (100 + percent))
-    close = 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
-    return _spread_links((differing <= allowed) & close, ids)
-
-
 def link_block(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int
                ) -> tuple[np.ndarray, np.ndarray]:
     """Links between similar sets."""
-    common = _common(sets)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = _overlaps(rows, np.concatenate(sets), len(sets)).astype(np.int64)
     return _spread_links(100 * common >= percent * (sizes[:, None] + sizes - common), ids)
 
 
@@ -234,7 +264,7 @@ def _plan_blocks(chained: DataFrame, percent: int) -> DataFrame:
     return counted.join(parts, "chain").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
 
 
-def _compare_blocks(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
+def _compare_blocks(rows: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between planned sets (with shingles), each two blocks in a task."""
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     meeting = rows.select("set_id", "n", "chain", "block", "shingles", other).select(
@@ -245,27 +275,20 @@ def _compare_blocks(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
         members = block["shingles"].combine_chunks()
         at, flat = members.offsets.to_numpy(), members.values.to_numpy().view(np.uint64)
         sets = [flat[i:j] for i, j in zip(at[:-1], at[1:], strict=True)]
-        a, b = (link_block if exact else screen_block)(block["set_id"].to_numpy(), block["n"].to_numpy(), sets, percent)
+        a, b = link_block(block["set_id"].to_numpy(), block["n"].to_numpy(), sets, percent)
         return pa.table({"a": a, "b": b})
 
     return meeting.groupBy("chain", "one", "two").applyInArrow(compare, "a long, b long").where("a != b")
 
 
-def _chains(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    found = connected_components(pairs).withColumnRenamed("node", "set_id").checkpoint()
-    return found.join(sets, "set_id")
-
-
 def _large_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between the similar ones of the sets that ``pairs`` chain together.
 
-    A comparison of the listed shingles leaves few sets, for which the whole
-    texts are read again and compared exactly.
+    They are few, so that their whole texts are read again and compared exactly.
     """
-    listed = _plan_blocks(_chains(pairs, sets.select("set_id", "row_key", "n")), percent).join(
-        sets.select("set_id", F.col("listed").alias("shingles")), "set_id")
-    likely = _chains(_compare_blocks(listed, percent, exact=False), sets.select("set_id", "row_key", "n"))
-    planned = _plan_blocks(likely, percent).select("row_key", "set_id", "n", "chain", "block", "blocks")
+    chained = connected_components(pairs).withColumnRenamed("node", "set_id").checkpoint()
+    planned = _plan_blocks(chained.join(sets, "set_id"), percent).select(
+        "row_key", "set_id", "n", "chain", "block", "blocks")
     kept = ["set_id", "n", "chain", "block", "blocks"]
     texts = docs.join(broadcast_if_small(planned), "row_key").select(*kept, "text")
 
@@ -276,7 +299,7 @@ def _large_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int,
 
     members = texts.mapInArrow(
         rebuild, "set_id long, n long, chain long, block long, blocks long, shingles array<long>")
-    return _compare_blocks(members, percent, exact=True)
+    return _compare_blocks(members, percent)
 
 
 def row_key() -> Column:
@@ -292,24 +315,16 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"),
                        F.col("text").cast("string").alias("text"))
-    # The lists are kept once, for each different set; hashing again costs less than
-    # the space that all documents' lists would take.
-    built = _document_sets(docs, width, percent)
-    every = built.select("doc_id", "row_key", "n", "set_id").checkpoint()
-    sets = built.where("n > 0").groupBy("set_id").agg(
-        F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("listed").alias("listed"),
-        F.first("members").alias("members")).checkpoint()
-
-    small = sets.where(F.col("n") <= _ENUMERABLE)
-    sizes = {r[0]: r[1] for r in small.groupBy("n").count().collect()}  # at most _ENUMERABLE rows
-    lists = small.select(F.explode("listed").alias("shingle")).agg(
-        F.count("*") / F.greatest(F.lit(1), F.approx_count_distinct("shingle"))).first()[0]
-    boundary = choose_boundary(sizes, lists, percent)
-
-    near = _least_size(boundary + 1, percent)
-    pairs = _candidates(sets.where(F.col("n") >= near), percent)
-    links = _large_links(docs, sets, pairs, width, percent).unionByName(
-        _small_links(small.where(F.col("n") <= boundary), percent))
+    # Shingles are hashed anew for each use, which costs less than the space to keep them.
+    every = _document_sets(docs, width).checkpoint()
+    sets = every.where("n > 0").groupBy("set_id").agg(
+        F.min("row_key").alias("row_key"), F.first("n").alias("n")).checkpoint()
+    small = sets.where(F.col("n") <= _ENUMERABLE).groupBy("n").count()
+    boundary = choose_boundary({r[0]: r[1] for r in small.collect()}, percent)  # at most _ENUMERABLE rows
+
+    met = stored(_meetings(docs, width, percent, boundary))
+    links = _large_links(docs, sets, met.where("NOT similar").select("a", "b"), width, percent).unionByName(
+        met.where("similar").select("a", "b"))
     components = connected_components(links).checkpoint()
 
     return every.join(components, F.col("set_id") == F.col("node"), "left").select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicktrail.llm.byte_automaton import compile_patterns, matching_stretches
 from clicktrail.llm.exact_search import highest_products
 from clicktrail.llm.graph import connected_components
-from clicktrail.llm.jaccard_join import similar_documents
+from clicktrail.llm.jaccard_join import part_keys, similar_documents
 from clicktrail.llm.language_id import fit_languages, predict_language
 from clicktrail.llm.license_scan import find_licenses
 from clicktrail.llm.license_texts import license_documents
@@ -62,6 +62,23 @@ def test_similar_documents_equal_brute_force(spark, width, percent):
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), component[i]) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_only_similar_sets_have_parts_in_common(percent):
+    rng = np.random.default_rng(2)
+    popular = rng.integers(2**64, size=20_000, dtype=np.uint64)
+    keys = []
+    for size in rng.integers(20, 400, 300):
+        own = np.unique(rng.choice(popular, size))  # texts that share single phrases
+        new = rng.integers(2**64, size=len(own) * (100 - percent) // 100, dtype=np.uint64)
+        keys.append(np.unique(part_keys(own, percent)))
+        near = np.concatenate([own[len(new):], new[:len(new) // 2]])
+        if 100 * (len(own) - len(new)) >= percent * (len(own) + len(new) // 2):
+            assert len(np.intersect1d(keys[-1], part_keys(near, percent)))
+        assert len(np.intersect1d(keys[-1], part_keys(own[len(new):], percent)))
+    _, times = np.unique(np.concatenate(keys), return_counts=True)
+    assert (times > 1).mean() < 0.001
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (90, 80)], "a long, b long")
     found = dict(map(tuple, connected_components(edges).collect()))
