@@ -30,3 +30,10 @@ def parse_int(text: Column | str) -> Column:
 def is_negative_integer(text: Column | str) -> Column:
     """True when the trimmed text is an integer below zero, of any magnitude."""
     return F.coalesce(trimmed(text).rlike(_NEGATIVE_INTEGER), F.lit(False))
+
+
+def identity_hashes(*columns: str) -> list[Column]:
+    """Two 64-bit hashes that are both equal only for rows equal in all columns, null equal to null."""
+    # Hashing skips nulls, so that their places are hashed too.
+    exact = [c for name in columns for c in (F.col(name), F.col(name).isNull())]
+    return [F.xxhash64(F.lit(i), *exact) for i in range(2)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from clicktrail.plans import streams
 
 GAP = 30 * 60 * 1000
@@ -61,3 +63,16 @@ def test_late_hits_keep_a_row_and_their_flag(spark, scratch):
     repeated = {1: False, 2: False, 3: False, 4: True, 5: False, 6: True, 7: True}
     assert {r["hit_id"]: r["detected_duplicate"] for r in repeats.collect()} == repeated
     assert {r["hit_id"]: not r["first_in_session"] for r in opens.collect()} == repeated
+
+
+def test_many_small_groups_are_flagged_together(spark, scratch):
+    pick = random.Random(4)
+    schema = ("hit_id bigint, ts_ms bigint, party_id string, session_id string, page_view_id string,"
+              " event_type string")
+    rows = [(i, pick.randrange(8 * GAP), *(pick.choice([None, "a", f"v{i % 9_000}"]) for _ in range(3)), "pageView")
+            for i in range(60_000)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/hits.parquet")
+    pdf = _nullable(spark.read.parquet(f"{scratch}/hits.parquet").toPandas())
+    flagged = streams.flag_duplicates_stream(spark, scratch, work=f"{scratch}/work")
+    assert {r["hit_id"]: r["detected_duplicate"] for r in flagged.collect()} == _brute(pdf, KEYS, first_mode=False)
+    assert spark.read.format("statestore").load(f"{scratch}/work/checkpoint").count() < 2_000
