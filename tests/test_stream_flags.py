@@ -76,3 +76,13 @@ def test_many_small_groups_are_flagged_together(spark, scratch):
     flagged = streams.flag_duplicates_stream(spark, scratch, work=f"{scratch}/work")
     assert {r["hit_id"]: r["detected_duplicate"] for r in flagged.collect()} == _brute(pdf, KEYS, first_mode=False)
     assert spark.read.format("statestore").load(f"{scratch}/work/checkpoint").count() < 2_000
+
+
+def test_many_sessions_are_flagged_together(spark, scratch):
+    schema = "hit_id bigint, ts_ms bigint, session_id string"
+    rows = [(i, i * 1000, f"s{i % 5_000}") for i in range(10_000)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/hits.parquet")
+    flagged = streams.flag_first_in_session_stream(spark, scratch, work=f"{scratch}/work")
+    # A session's second hit comes 5,000 seconds after its first.
+    assert flagged.where("first_in_session").count() == 10_000
+    assert spark.read.format("statestore").load(f"{scratch}/work/checkpoint").count() < 2_000
