@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import floor_div, millis_to_timestamp, utc_day
+from ..functions.values import identity_hashes
 from ..schema import EVENT_COLUMNS
 
 HOUR_MS = 60 * 60 * 1000
@@ -59,11 +60,12 @@ def page_flows(events: DataFrame, stretch_ms: int = HOUR_MS) -> DataFrame:
     """Moves from page to page within sessions; null stands for outside the session.
 
     Repeated rows and flagged duplicates don't count.  Views at the same time are
-    ordered by location.
+    ordered by location.  Repeated rows are told by 128-bit hashes, so that whole rows
+    needn't be moved.
     """
     views = (events.where("eventType = 'pageView' AND NOT detectedDuplicate "
                           "AND sessionId IS NOT NULL AND location IS NOT NULL")
-             .select(*EVENT_COLUMNS).distinct()
+             .select("sessionId", "timestamp", "location", F.array(*identity_hashes(*EVENT_COLUMNS)).alias("row")).distinct()
              .select("sessionId", floor_div("timestamp", stretch_ms).alias("stretch"), "timestamp", "location"))
     in_stretch = Window.partitionBy("sessionId", "stretch").orderBy("timestamp", "location")
     within = views.select(F.lag("location").over(in_stretch).alias("from_page"),
