@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..session import new_work_folder
+
 # Process everything available, in as many micro-batches as the source
 # limits allow, then stop: the replay trigger of finite inputs and tests.
 CATCH_UP = {"availableNow": True}
@@ -48,3 +50,10 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None,
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+
+
+def computed_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared work folder, for results that are used several times."""
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import floor_div, millis_to_timestamp
 from ..operators import windows as W
-from .runner import start
+from .runner import computed_once, start
 
 HOUR_MS = 60 * W.MINUTE
 
@@ -113,7 +113,8 @@ class WindowStream:
             state = spark.read.format("statestore").load(self.checkpoint)
         except AnalysisException:  # the stream has had no rows yet
             return None
-        return self._from_blocks(state.select("key.*", "value.*").toDF("block", "pane", "value", "n"))
+        blocks = state.select("key.*", "value.*").toDF("block", "pane", "value", "n")
+        return self._from_blocks(computed_once(blocks, "open-panes"))
 
     def results(self, spark: SparkSession, schema) -> DataFrame:
         """All windows of a stream that has stopped, closed and open."""
@@ -174,6 +175,7 @@ class DistinctStream(WindowStream):
     def results(self, spark, schema):
         counts = super().results(spark, schema).where("active_users > 0").select(
             floor_div(F.unix_millis("window_end"), self.slide_ms).alias("tick"), "active_users")
+        counts = computed_once(counts, "window-counts")
         every = W.ticks_between(counts, W.bucket_size(1, self.slide_ms)).join(counts, "tick", "left")
         return every.select(millis_to_timestamp(F.col("tick") * self.slide_ms).alias("window_end"),
                             F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"))
