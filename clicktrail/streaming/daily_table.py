@@ -8,21 +8,60 @@ files and replaces its own part of the table.
 The table is partitioned by ``event_day`` (the UTC date of the event, whenever it
 landed) and, below it, by load.  Files that are delivered again under other names
 bring no rows twice: rows equal in all fields, null equal to null, are one event.
-Only the days that a load's events belong to are compared.
+Only the days that a load's events belong to are compared.  A hash of each row tells
+which rows may be repeated, so that the others go to the table without being moved.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.times import utc_day
 from ..schema import EVENT_COLUMNS, event_struct
-from .runner import start
+from .runner import computed_once, start
 
 # Files are loaded whatever their age, so that a copied file with an old date isn't missed.
 ANY_AGE = "36500d"
 
+# Hashes that are sent to every executor; with more repeated rows, all rows are compared.
+MOST_HASHES = 1_000_000
+
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def open_files(spark: SparkSession, most: int = 8) -> Iterator[None]:
+    """Let each task write to several partitions of a table at once.
+
+    Otherwise Spark sorts whole rows by partition first.  It still does so for the
+    rows of a task that has more than ``most`` partitions.
+    """
+    before = spark.conf.get(_WRITERS)
+    spark.conf.set(_WRITERS, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(_WRITERS, before)
+
+
+def new_rows(others: DataFrame, dated: DataFrame, load: int) -> DataFrame:
+    """The distinct rows of ``dated``, which ``load`` brings, without those of ``others``."""
+    row_hash = F.xxhash64(*EVENT_COLUMNS)
+    compared = others.unionByName(dated)
+    repeated = computed_once(compared.groupBy(row_hash.alias("row_hash")).count().where("count > 1")
+                             .select("row_hash"), "repeated-events")
+    few = repeated.count() <= MOST_HASHES
+    if few:
+        repeated = F.broadcast(repeated)
+        compared = compared.join(repeated, row_hash == repeated["row_hash"], "left_semi")
+    new = (compared.groupBy("event_day", *EVENT_COLUMNS).agg(F.every(F.col("load") == load).alias("new"))
+           .where("new").drop("new").withColumn("load", F.lit(load).cast("bigint")))
+    return dated.join(repeated, row_hash == repeated["row_hash"], "left_anti").unionByName(new) if few else new
+
 
 class DailyEventTable:
     """``root`` holds the table (``events``) and the record of loaded files."""
@@ -41,16 +80,16 @@ class DailyEventTable:
 
     def add(self, landed: DataFrame, load: int) -> None:
         """Add the rows of ``landed`` that no other load brought."""
-        dated = landed.select(*EVENT_COLUMNS, utc_day("timestamp").alias("event_day"))
+        spark = landed.sparkSession
+        dated = landed.select(*EVENT_COLUMNS, utc_day("timestamp").alias("event_day"),
+                              F.lit(load).cast("bigint").alias("load"))
         days = [r["event_day"] for r in dated.select("event_day").distinct().collect()]
         if not days:
             return
-        others = self._stored(landed.sparkSession).where(F.col("event_day").isin(days) & (F.col("load") != load))
-        new = (others.unionByName(dated.withColumn("load", F.lit(load).cast("bigint")))
-               .groupBy("event_day", *EVENT_COLUMNS).agg(F.every(F.col("load") == load).alias("new"))
-               .where("new").drop("new").withColumn("load", F.lit(load).cast("bigint")))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_day", "load").parquet(self.events))
+        others = self._stored(spark).where(F.col("event_day").isin(days) & (F.col("load") != load))
+        with open_files(spark):
+            (new_rows(others, dated, load).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_day", "load").parquet(self.events))
 
     def restore(self, missed: DataFrame) -> None:
         """Add events that reached the table by no file, leaving out those it holds.

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.schema import EVENT_COLUMNS
+from clicktrail.schema import EVENT_COLUMNS, EVENT_FIELDS
+from clicktrail.streaming import daily_table
 from clicktrail.streaming.daily_table import DailyEventTable
 
 from .helpers import rows_of
@@ -53,3 +54,23 @@ def test_stopped_load_is_done_again(spark, landed, scratch):
         Stopped(f"{scratch}/table").load(spark, files)
     table.load(spark, files)
     assert rows_of(table.read(spark)) == _wanted(log)
+
+
+def test_many_repeated_rows(spark, landed, scratch, monkeypatch):
+    monkeypatch.setattr(daily_table, "MOST_HASHES", 0)
+    log, land, files = landed
+    table = DailyEventTable(f"{scratch}/table")
+    for part, name in ((0, "a"), (0, "delivered_again"), (1, "b"), (2, "c")):
+        land(part, name)
+        table.load(spark, files)
+    assert rows_of(table.read(spark)) == _wanted(log)
+
+
+def test_single_rows_stay_in_their_order(spark, scratch):
+    # Rows that were moved to be compared would come back in another order.
+    events = spark.range(3_000, numPartitions=1).select(*[
+        (F.col("id") if name == "timestamp" else F.lit(None)).cast(kind).alias(name) for name, kind, _ in EVENT_FIELDS])
+    events.write.parquet(f"{scratch}/a.parquet")
+    table = DailyEventTable(f"{scratch}/table")
+    table.load(spark, f"{scratch}/*.parquet")
+    assert [r["timestamp"] for r in table.read(spark).collect()] == list(range(3_000))
