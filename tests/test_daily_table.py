@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicktrail.schema import EVENT_COLUMNS, EVENT_FIELDS
 from clicktrail.streaming import daily_table
 from clicktrail.streaming.daily_table import DailyEventTable
+from clicktrail.streaming.session_table import SessionTable
 
 from .helpers import rows_of
 
@@ -66,11 +67,12 @@ def test_many_repeated_rows(spark, landed, scratch, monkeypatch):
     assert rows_of(table.read(spark)) == _wanted(log)
 
 
-def test_single_rows_stay_in_their_order(spark, scratch):
+@pytest.mark.parametrize("kind", [DailyEventTable, SessionTable])
+def test_single_rows_stay_in_their_order(spark, scratch, kind):
     # Rows that were moved to be compared would come back in another order.
     events = spark.range(3_000, numPartitions=1).select(*[
         (F.col("id") if name == "timestamp" else F.lit(None)).cast(kind).alias(name) for name, kind, _ in EVENT_FIELDS])
     events.write.parquet(f"{scratch}/a.parquet")
-    table = DailyEventTable(f"{scratch}/table")
+    table = kind(f"{scratch}/table")
     table.load(spark, f"{scratch}/*.parquet")
     assert [r["timestamp"] for r in table.read(spark).collect()] == list(range(3_000))
