@@ -12,18 +12,21 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .text_encoding import TextEncoder, read_vocabulary
 
 _PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                            ("length", pa.int64()), ("ids", pa.binary())])
 _ROWS_PER_BUCKET = 4096
+_SEQUENCES_AT_ONCE = 256
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048,
@@ -210,6 +213,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return placed.select("row.*", "place.*")
 
 
+def read_ids(batches: Iterator[pa.RecordBatch], id_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Turn the tokens of sequences from binary to numbers.
+
+    As numbers they take more room, so a few sequences are handed on at a time.
+    """
+    for batch in batches:
+        for first in range(0, batch.num_rows, _SEQUENCES_AT_ONCE):
+            sequence, tokens, pieces = batch.slice(first, _SEQUENCES_AT_ONCE).columns
+            parts = tokens.to_pylist()
+            ends = np.cumsum([0, *map(len, parts)]) // id_bytes
+            ids = np.frombuffer(b"".join(parts), f"<u{id_bytes}").astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([sequence, lists, pieces], ["sequence_id", "tokens", "pieces"])
+
+
 def join_sequences(packed: DataFrame, id_bytes: int = 4) -> DataFrame:
     """The training sequences: sequence_id, tokens and pieces.
 
@@ -217,12 +235,11 @@ def join_sequences(packed: DataFrame, id_bytes: int = 4) -> DataFrame:
     ``pack_pieces``.  ``tokens`` holds the ids of a sequence in order, and
     ``pieces`` tells which part of which document lies at which offset.
     """
-    @F.pandas_udf("array<int>")
-    def numbers(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: np.frombuffer(x, f"<u{id_bytes}").astype(np.int32))
-
     listed = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(
         F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("all"))
-    joined = F.aggregate("all", F.lit(b""), lambda ids, one: F.concat(ids, one["ids"]))
-    return listed.select("sequence_id", numbers(joined).alias("tokens"),
-                         F.transform("all", lambda one: one.dropFields("ids")).alias("pieces"))
+    joined = listed.select(
+        "sequence_id", F.aggregate("all", F.lit(b""), lambda ids, one: F.concat(ids, one["ids"])).alias("tokens"),
+        F.transform("all", lambda one: one.dropFields("ids")).alias("pieces"))
+    sequence, _, pieces = joined.schema
+    return joined.mapInArrow(partial(read_ids, id_bytes=id_bytes), T.StructType(
+        [sequence, T.StructField("tokens", T.ArrayType(T.IntegerType())), pieces]))

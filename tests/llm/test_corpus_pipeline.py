@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
+from clicktrail.llm.sequence_packing import read_ids
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -28,6 +31,16 @@ def test_sequences_hold_all_tokens(spark):
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_tokens_become_numbers_a_few_sequences_at_a_time():
+    ids = [[i, 65_535, *range(i % 7)] for i in range(2_000)]
+    batch = pa.RecordBatch.from_pydict({"sequence_id": range(2_000), "tokens": [np.array(x, "<u2").tobytes() for x in ids],
+                                        "pieces": [[i] for i in range(2_000)]})
+    parts = list(read_ids(iter([batch]), id_bytes=2))
+    assert max(part.num_rows for part in parts) <= 256
+    rows = pa.Table.from_batches(parts).to_pydict()
+    assert rows == {"sequence_id": list(range(2_000)), "tokens": ids, "pieces": [[i] for i in range(2_000)]}
+
+
 def test_one_document_of_each_group_stays(spark):
     first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
     rows = [(1, first), (2, first + " x"), (None, first), (None, second), (None, second), (None, second + " x"),
