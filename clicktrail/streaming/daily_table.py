@@ -15,7 +15,7 @@ which rows may be repeated, so that the others go to the table without being mov
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -30,22 +30,28 @@ ANY_AGE = "36500d"
 # Hashes that are sent to every executor; with more repeated rows, all rows are compared.
 MOST_HASHES = 1_000_000
 
-_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+# Size of the table's row groups, the least that a task can read.
+ROW_GROUP_BYTES = 16 << 20
 
 
 @contextmanager
-def open_files(spark: SparkSession, most: int = 8) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def open_files(spark: SparkSession, most: int = 8) -> AbstractContextManager[None]:
     """Let each task write to several partitions of a table at once.
 
     Otherwise Spark sorts whole rows by partition first.  It still does so for the
     rows of a task that has more than ``most`` partitions.
     """
-    before = spark.conf.get(_WRITERS)
-    spark.conf.set(_WRITERS, most)
-    try:
-        yield
-    finally:
-        spark.conf.set(_WRITERS, before)
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", most)
 
 
 def new_rows(others: DataFrame, dated: DataFrame, load: int) -> DataFrame:
@@ -89,7 +95,7 @@ class DailyEventTable:
         others = self._stored(spark).where(F.col("event_day").isin(days) & (F.col("load") != load))
         with open_files(spark):
             (new_rows(others, dated, load).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_day", "load").parquet(self.events))
+             .option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("event_day", "load").parquet(self.events))
 
     def restore(self, missed: DataFrame) -> None:
         """Add events that reached the table by no file, leaving out those it holds.

@@ -7,10 +7,12 @@ rewriting them.  A load that was stopped and is done again replaces its part.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .daily_table import DailyEventTable
+from .daily_table import ROW_GROUP_BYTES, DailyEventTable, setting
 
 # Session column -> the event field whose earliest value it holds, and the events that count.
 _FIRSTS = {"party_id": ("partyId", "true"), "entry_page": ("location", "eventType = 'pageView'"),
@@ -19,6 +21,14 @@ _FIRSTS = {"party_id": ("partyId", "true"), "entry_page": ("location", "eventTyp
 _SUMS = ["events", "page_views"]
 
 
+def small_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each task read about one row group of the stored events.
+
+    Spark sorts a task's events by session to sum them up.  So few fit into memory.
+    """
+    return setting(spark, "spark.sql.files.maxPartitionBytes", ROW_GROUP_BYTES)
+
+
 def _timed(field: str, condition: str) -> Column:
     """The time and value of a field: their order finds the earliest and latest value."""
     return F.when(F.expr(condition) & F.col(field).isNotNull(),
@@ -58,8 +68,10 @@ class SessionTable(DailyEventTable):
 
     def add(self, landed: DataFrame, load: int) -> None:
         super().add(landed, load)
-        new = self._stored(landed.sparkSession).where(F.col("load") == load)
-        summarize_sessions(new).write.mode("overwrite").parquet(f"{self.sessions}/load={load}")
+        spark = landed.sparkSession
+        new = self._stored(spark).where(F.col("load") == load)
+        with small_reads(spark):
+            summarize_sessions(new).write.mode("overwrite").parquet(f"{self.sessions}/load={load}")
 
     def read_sessions(self, spark: SparkSession) -> DataFrame:
         try:
