@@ -29,6 +29,7 @@ from .text_hashing import mix64, shingle_sets
 
 _ENUMERABLE = 24
 _WAYS = 12
+_REMEMBERED = 100_000
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 400_000
 
@@ -171,8 +172,11 @@ def _meetings(docs: DataFrame, width: int, percent: int, boundary: int) -> DataF
              pa.array(np.repeat([similar for _, _, similar in rows], lengths))], ["set_id", "key", "similar"])
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies give their keys once, as far as this is remembered
         for batch in batches:
-            rows, held, seen = [], 0, set()
+            rows, held = [], 0
+            if len(seen) > _REMEMBERED:
+                seen.clear()
             for shingles in shingle_sets(batch.column(2), width):
                 name = _set_id(shingles)
                 if name is None or name in seen:

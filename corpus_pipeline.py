@@ -16,7 +16,7 @@ from clicktrail.llm.language_id import UNDETERMINED, fit_languages, predict_lang
 from clicktrail.llm.secret_scan import redact_secrets
 from clicktrail.llm.sequence_packing import join_sequences, pack_pieces, token_pieces
 from clicktrail.llm.source_mixing import take_mix
-from clicktrail.session import new_work_folder
+from clicktrail.session import hand_over_small_batches, new_work_folder
 from clicktrail.sources.tables import read_table
 
 LEAST_SCORE = 0.5
@@ -27,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     If no document has a lang to learn from, all that have letters stay as they are.
     """
+    hand_over_small_batches(spark)
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -41,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     It is the one with the smallest id; rows without an id come last, and a hash of
     the text decides between equal ids.  Of rows with the same id and text, one stays.
     """
+    hand_over_small_batches(spark)
     groups = group_similar(docs, width=5, percent=80).select("row_key", "component", F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("place"))
     copies = join_to_least(groups.where("component is not null"), "component", "place").where("place != least")
@@ -59,6 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by their kind, and count the characters anew."""
+    hand_over_small_batches(spark)
     return redact_secrets(docs).withColumn(
         "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
@@ -70,6 +73,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Join the documents' tokens to training sequences of at most 2048."""
+    hand_over_small_batches(spark)
     pieces = token_pieces(docs, capacity=2048, id_bytes=2)  # ids below 65,536 take half the space
     return join_sequences(pack_pieces(pieces, capacity=2048), id_bytes=2)
 

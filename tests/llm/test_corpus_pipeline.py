@@ -54,3 +54,21 @@ def test_unlabelled_documents_with_letters_stay(spark):
     docs = documents(spark, [(1, "some text"), (2, "12 !"), (3, None), (4, "текст")])
     kept = pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (4, None)]
+
+
+def test_long_texts_are_handed_to_python_a_few_at_a_time(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = documents(spark, [(i, "word " * 20_000) for i in range(200)]).coalesce(1)
+    for stage in (pipeline.keep_known_languages, pipeline.drop_near_duplicates, pipeline.replace_secrets,
+                  pipeline.pack_sequences):
+        spark.conf.unset(setting)
+        stage(spark, docs.limit(2), "")
+        assert max(r["size"] for r in docs.mapInArrow(measure, "size long").collect()) < 5_000_000
+    spark.conf.set(setting, "1m")
+    pipeline.replace_secrets(spark, docs, "")
+    assert spark.conf.get(setting) == "1m"
+    spark.conf.unset(setting)
