@@ -67,6 +67,31 @@ def test_active_users_equals_brute_force_on_odd_rows(spark, odd):
         assert (approx[k] == 0) if v == 0 else abs(approx[k] - v) <= 0.05 * v
 
 
+@pytest.mark.parametrize("sizes", [(1, 5, 15), (2, 3)])
+def test_trending_over_days_equals_counts_of_each_size(spark, sizes):
+    midnight = 24 * 60 * W.MINUTE
+    rows = [(page, midnight + at * W.SECOND) for page, times in
+            {"/a": (-900, -30, -1, 0, 0, 14, 300), "/b": (-899, -16, 1), "/c": (-1, 290), "/d": (-1,),
+             None: (0, 0), "/z": (-1, 90_000)}.items() for at in times] + [("/a", None)]
+    events = spark.createDataFrame(rows, "location string, timestamp bigint")
+    expected = set()
+    for m in sizes:
+        windows = {}
+        for r in W.sliding_counts(events, size_ms=m * W.MINUTE).collect():
+            windows.setdefault(r["window_end"], []).append((-r["views"], r["location"]))
+        expected |= {(m, end, rank, page, -views) for end, counts in windows.items()
+                     for rank, (views, page) in enumerate(sorted(counts)[:3], 1)}
+    assert {tuple(r) for r in W.trending(events, sizes, k=3).collect()} == expected
+
+
+def test_trending_moves_panes_and_not_their_copies(spark, capsys):
+    panes = spark.createDataFrame([(0, "/a", 1)], "pane bigint, value string, n bigint")
+    W.trending_from_panes(panes).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(window_minutes#" in plan  # the candidates of each window
+    assert "hashpartitioning(tick#" not in plan
+
+
 def _chunks(spark, folder, scratch, parts=4):
     """The event log split by time into ``parts`` files, written for the test
     so that a stream sees several micro-batches in time order."""
