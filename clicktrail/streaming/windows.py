@@ -62,7 +62,7 @@ class WindowStream:
         return f"{self.root}/checkpoint"
 
     def pane_counts(self, rows: DataFrame) -> DataFrame:
-        """The stream of (block, pane, value, n), each block handed over when closed."""
+        """The stream of (begin, pane, value, n), each block handed over when closed."""
         covered = self.refresh_ms + self.size_ms - self.slide_ms
         # Rows without a value stay: a filter would be applied before the watermark.
         return (rows.select(F.timestamp_millis("ts_ms").alias("time"), "value",
@@ -70,12 +70,14 @@ class WindowStream:
                 .withWatermark("time", f"{self.allowed_lateness_ms} milliseconds")
                 .groupBy(F.window("time", f"{covered} milliseconds", f"{self.refresh_ms} milliseconds")
                          .alias("block"), "pane", "value")
-                .agg(F.count(F.lit(1)).alias("n")))
+                .agg(F.count(F.lit(1)).alias("n"))
+                # A batch that still has the block, by which Spark deals its state, is only
+                # found in the cache by the first of several uses in a plan.
+                .select(F.unix_millis("block.start").alias("begin"), "pane", "value", "n"))
 
     def _from_blocks(self, blocks: DataFrame) -> DataFrame | None:
-        """The windows of whole blocks; None without any block."""
-        begin = F.unix_millis("block.start")
-        lo, hi = blocks.agg(F.min(begin), F.max(begin)).first()
+        """The windows of whole blocks, given as (begin, pane, value, n); None without any block."""
+        lo, hi = blocks.agg(F.min("begin"), F.max("begin")).first()
         if lo is None:
             return None
         # Neighbouring blocks share panes.
@@ -87,7 +89,7 @@ class WindowStream:
 
     def write_closed(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function."""
-        batch.persist()  # evaluated twice
+        batch.persist()  # evaluated several times
         try:
             closed = self._from_blocks(batch)
             if closed is not None:
@@ -114,7 +116,8 @@ class WindowStream:
         except AnalysisException:  # the stream has had no rows yet
             return None
         blocks = state.select("key.*", "value.*").toDF("block", "pane", "value", "n")
-        return self._from_blocks(computed_once(blocks, "open-panes"))
+        return self._from_blocks(computed_once(
+            blocks.select(F.unix_millis("block.start").alias("begin"), "pane", "value", "n"), "open-panes"))
 
     def results(self, spark: SparkSession, schema) -> DataFrame:
         """All windows of a stream that has stopped, closed and open."""

@@ -137,6 +137,26 @@ def _arrive(spark, folder, rows):
     spark.createDataFrame(rows, "ts_ms bigint, value string").coalesce(1).write.mode("append").parquet(folder)
 
 
+@pytest.mark.parametrize("kind_of", [DistinctStream, TrendingStream])
+def test_closed_windows_read_the_state_once(spark, scratch, capsys, kind_of):
+    plans = []
+
+    class Explained(kind_of):
+        def windows(self, panes, first, last):
+            found = super().windows(panes, first, last)
+            capsys.readouterr()
+            found.explain()
+            plans.append(capsys.readouterr().out)
+            return found
+
+    kind = Explained(f"{scratch}/work", allowed_lateness_ms=0)
+    _arrive(spark, f"{scratch}/in", [(0, "/a"), (1_000, None), (10 * 60 * W.MINUTE, "/b")])
+    kind.start(spark.readStream.schema("ts_ms bigint, value string").parquet(f"{scratch}/in"))
+    assert plans
+    for plan in plans:
+        assert plan.count("Scan ExistingRDD") == plan.count("InMemoryRelation") > 0
+
+
 def test_late_rows_count_in_open_windows_only(spark, scratch):
     kind = SlidingCountStream(f"{scratch}/work", size_ms=10_000, slide_ms=5_000,
                               allowed_lateness_ms=1_000, refresh_ms=5_000)
