@@ -251,6 +251,15 @@ def flag_first_in_session_stream(spark, folder, gap_ms: int = SF.DEFAULT_GAP_MS,
                         "sessions-stream", work)
 
 
+def _seen_before(spark: SparkSession, state: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The keys that earlier batches stored in the folder ``state``."""
+    try:
+        return spark.read.parquet(state).where(F.col("batch_id") < batch_id).drop("batch_id")
+    except AnalysisException:
+        # With a limit of 0 Spark plans no joins with these rows, so no hits are moved for them.
+        return spark.createDataFrame([], schema).limit(0)
+
+
 def ingest_batches(work: str, ua_rules: list, page_rules: list, schema,
                    publish: Callable[[DataFrame], None] | None = None):
     """foreachBatch function: ingest each batch of raw hits and publish it.
@@ -262,29 +271,22 @@ def ingest_batches(work: str, ua_rules: list, page_rules: list, schema,
     as the last step, rejects are quarantined.  A batch that fails while publishing
     is published again.
     """
-    def seen_before(spark, part, batch_id, schema_):
-        try:
-            return spark.read.parquet(f"{work}/state/{part}").where(
-                F.col("batch_id") < batch_id).drop("batch_id")
-        except AnalysisException:
-            return spark.createDataFrame([], schema_)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
             key_schema = T.StructType([T.StructField(k, T.StringType()) for k in DUPLICATE_KEYS])
             sess_schema = T.StructType([T.StructField("session_id", T.StringType())])
-            old_groups = seen_before(spark, "groups", batch_id, key_schema)
-            old_sessions = seen_before(spark, "sessions", batch_id, sess_schema)
+            old_groups = _seen_before(spark, f"{work}/state/groups", batch_id, key_schema)
+            old_sessions = _seen_before(spark, f"{work}/state/sessions", batch_id, sess_schema)
             local = flag_hits(batch)
             cond = None
             for k in DUPLICATE_KEYS:
-                c = local[k].eqNullSafe(old_groups[k])
+                c = batch[k].eqNullSafe(old_groups[k])
                 cond = c if cond is None else cond & c
-            in_old_group = local.join(old_groups, cond, "left_semi").select("hit_id").withColumn(
+            in_old_group = batch.join(old_groups, cond, "left_semi").select("hit_id").withColumn(
                 "_old_group", F.lit(True))
-            in_old_session = (local.join(old_sessions, "session_id", "left_semi").select("hit_id")
+            in_old_session = (batch.join(old_sessions, "session_id", "left_semi").select("hit_id")
                               .withColumn("_old_session", F.lit(True)))
             flagged = (local.join(in_old_group, "hit_id", "left").join(in_old_session, "hit_id", "left")
                        .withColumn("detected_duplicate",

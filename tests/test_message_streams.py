@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.plans import messages
 from clicktrail.plans.ingest import HIT_SCHEMA, ingest_hits
-from clicktrail.plans.streams import foreach_event_handler, ingest_batches, publish_ingested_hits
+from clicktrail.plans.streams import (
+    _seen_before, foreach_event_handler, ingest_batches, publish_ingested_hits)
 from clicktrail.operators.pages import load_page_rules
 from clicktrail.operators.user_agents import load_ua_rules
 from clicktrail.schema import EVENT_COLUMNS
@@ -86,6 +87,18 @@ def test_ingest_and_publish_over_batches_equals_batch_ingest(spark, sf0001, scra
     assert _same(back, ingest_hits(spark, sf0001))
 
 
+def test_first_batch_moves_no_hits_to_look_for_earlier_ones(spark, scratch, capsys):
+    sessions = spark.createDataFrame([("s1",), ("s2",), (None,)], "session_id string")
+    new = sessions.join(_seen_before(spark, f"{scratch}/sessions", 0, sessions.schema), "session_id", "left_anti")
+    new.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+    assert new.count() == 3
+    spark.createDataFrame([("s2",)], sessions.schema).write.parquet(f"{scratch}/sessions/batch_id=0")
+    for batch_id, seen in ((0, 0), (1, 1)):
+        assert _seen_before(spark, f"{scratch}/sessions", batch_id, sessions.schema).count() == seen
+
+
 def test_handler_sees_every_decodable_event(spark, odd):
     got = foreach_event_handler(spark, odd)
     assert _same(got, messages.decode_event_messages(spark, odd).select("msg_id", F.col("partyId").alias("party_id")))
