@@ -275,6 +275,7 @@ def ingest_batches(work: str, ua_rules: list, page_rules: list, schema,
         spark = batch.sparkSession
         batch.persist()
         try:
+            batch.count()  # fills the cache; else stages that start together each read the source
             key_schema = T.StructType([T.StructField(k, T.StringType()) for k in DUPLICATE_KEYS])
             sess_schema = T.StructType([T.StructField("session_id", T.StringType())])
             old_groups = _seen_before(spark, f"{work}/state/groups", batch_id, key_schema)

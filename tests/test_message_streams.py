@@ -7,7 +7,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from clicktrail.plans import messages
+from clicktrail.operators.quality import flag_hits
+from clicktrail.plans import messages, streams
 from clicktrail.plans.ingest import HIT_SCHEMA, ingest_hits
 from clicktrail.plans.streams import (
     _seen_before, foreach_event_handler, ingest_batches, publish_ingested_hits)
@@ -99,6 +100,20 @@ def test_first_batch_moves_no_hits_to_look_for_earlier_ones(spark, scratch, caps
         assert _seen_before(spark, f"{scratch}/sessions", batch_id, sessions.schema).count() == seen
 
 
+def test_hits_are_cached_before_several_stages_use_them(spark, sf0001, scratch, monkeypatch):
+    def cached():
+        return len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    def flagged(hits):
+        found.append(cached())
+        return flag_hits(hits)
+
+    found, before = [], cached()
+    monkeypatch.setattr(streams, "flag_hits", flagged)
+    publish_ingested_hits(spark, sf0001, work=scratch)
+    assert found == [before + 1]
+
+
 def test_handler_sees_every_decodable_event(spark, odd):
     got = foreach_event_handler(spark, odd)
     assert _same(got, messages.decode_event_messages(spark, odd).select("msg_id", F.col("partyId").alias("party_id")))
